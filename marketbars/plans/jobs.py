@@ -15,11 +15,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators import cleaning, indicators, quality, selection, signals, summary
+from marketbars.operators import (
+    cleaning,
+    clusters,
+    cross_section,
+    indicators,
+    quality,
+    reference,
+    selection,
+    signals,
+    sketches,
+    summary,
+)
 from marketbars.operators.cleaning import CLEAN_BARS_SQL, CLEAN_BARS_WITH_RECEIPT_SQL
 from marketbars.operators.indicators import ENRICH_TEMPLATE_SQL
 from marketbars.operators.summary import PERFORMANCE_SUMMARY_SQL
-from marketbars.sources.tables import read_bar_feed, read_watchlists
+from marketbars.sources.tables import (
+    read_bar_feed,
+    read_exchanges,
+    read_fetch_runs,
+    read_listings,
+    read_watchlists,
+)
 
 # Shared DuckDB prefix: clean bars, enriched bars and the summary as CTEs.
 _BASE_SQL = (
@@ -359,3 +376,276 @@ bars AS (
 enriched AS ({ENRICH_TEMPLATE_SQL.format(keys='period, ticker')})
 {summary.PERFORMANCE_SUMMARY_TEMPLATE_SQL.format(keys='period, ticker')}
 """
+
+
+# -- chosen tickers and correlations ---------------------------------------------
+
+def chosen_tickers(spark: SparkSession, folder: str, list_name: str | None = None) -> list[str]:
+    """The tickers of one watchlist that have bars, in list order."""
+    name = list_name if list_name is not None else first_list_name(spark, folder)
+    return selection.watchlist_tickers(clean(spark, folder), read_watchlists(spark, folder), name)
+
+
+def combined_prices(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    tickers = chosen_tickers(spark, folder, list_name)
+    return cross_section.combined_prices(clean(spark, folder), tickers)
+
+
+def combined_prices_wide(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    tickers = chosen_tickers(spark, folder, list_name)
+    long = cross_section.combined_prices(clean(spark, folder), tickers)
+    return cross_section.combined_prices_wide(long, tickers)
+
+
+def aligned_returns(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    return cross_section.aligned_returns(combined_prices(spark, folder, list_name))
+
+
+def return_correlation(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    return cross_section.return_correlation(aligned_returns(spark, folder, list_name))
+
+
+def correlation_matrix(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    tickers = chosen_tickers(spark, folder, list_name)
+    returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
+    return cross_section.correlation_matrix(cross_section.return_correlation(returns), tickers)
+
+
+def recent_correlation(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    returns = aligned_returns(spark, folder, list_name)
+    return cross_section.return_correlation(cross_section.latest_calendar(returns, 30))
+
+
+def correlation_clusters(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+    tickers = chosen_tickers(spark, folder, list_name)
+    returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
+    pairs = cross_section.return_correlation(returns)
+    return clusters.correlation_clusters(pairs, threshold=0.9)
+
+
+def busiest_venue(spark: SparkSession, folder: str) -> str | None:
+    """The venue with the most clean bars (ties by code): the default venue."""
+    counts = clean(spark, folder).groupBy("exchange_code").agg(F.count("*").alias("n"))
+    row = counts.orderBy(F.col("n").desc(), "exchange_code").first()
+    return row.exchange_code if row else None
+
+
+def venue_bars(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
+    code = exchange_code if exchange_code is not None else busiest_venue(spark, folder)
+    return clean(spark, folder).where(F.col("exchange_code") == code)
+
+
+def most_correlated_pairs(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
+    return cross_section.most_correlated_pairs(venue_bars(spark, folder, exchange_code), k=100, min_overlap=60)
+
+
+def approx_correlated_pairs(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
+    """Pairs of one venue correlated at 0.9 or more (reported exactly, so within every bound)."""
+    return cross_section.correlated_pairs_above(venue_bars(spark, folder, exchange_code), threshold=0.9, min_overlap=60)
+
+
+_CHOSEN_SQL = f"""
+WITH bars AS ({CLEAN_BARS_SQL}),
+t AS (
+  SELECT ticker, min(position) AS pos FROM (
+    SELECT upper(trim(ticker, ' ')) AS ticker, position FROM watchlists
+    WHERE list_name = (SELECT min(list_name) FROM watchlists)) w
+  WHERE ticker IN (SELECT ticker FROM bars) GROUP BY ticker),
+chosen AS (SELECT ticker, ts, close FROM bars WHERE ticker IN (SELECT ticker FROM t)),
+cal AS (SELECT DISTINCT ts FROM chosen),
+grid AS (
+  SELECT cal.ts, t.ticker, c.close FROM cal CROSS JOIN t
+  LEFT JOIN chosen c ON c.ts = cal.ts AND c.ticker = t.ticker),
+ar AS (
+  SELECT ts, ticker,
+    CASE WHEN lag(f) OVER w <> 0 THEN f / lag(f) OVER w END - 1 AS aligned_return
+  FROM (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY ts
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f FROM grid) g
+  WINDOW w AS (PARTITION BY ticker ORDER BY ts))
+"""
+
+_PAIR_CORR_TEMPLATE_SQL = """
+SELECT t1.ticker AS ticker_a, t2.ticker AS ticker_b,
+  CASE WHEN s.n >= 2 AND s.va > 0 AND s.vb > 0 THEN round_even(s.c * 1e4, 0) / 1e4 + 0.0 END AS correlation
+FROM t t1 CROSS JOIN t t2
+LEFT JOIN (
+  SELECT a.ticker AS ta, b.ticker AS tb, count(*) AS n, corr(b.aligned_return, a.aligned_return) AS c,
+    var_samp(a.aligned_return) AS va, var_samp(b.aligned_return) AS vb
+  FROM {src} a JOIN {src} b ON a.ts = b.ts
+  WHERE a.aligned_return IS NOT NULL AND b.aligned_return IS NOT NULL
+  GROUP BY a.ticker, b.ticker) s ON s.ta = t1.ticker AND s.tb = t2.ticker
+"""
+
+COMBINED_PRICES_SQL = _CHOSEN_SQL + "SELECT ts, ticker, close FROM grid"
+
+ALIGNED_RETURNS_SQL = _CHOSEN_SQL + "SELECT ts, ticker, aligned_return FROM ar"
+
+RETURN_CORRELATION_SQL = _CHOSEN_SQL + _PAIR_CORR_TEMPLATE_SQL.format(src="ar")
+
+RECENT_CORRELATION_SQL = (
+    _CHOSEN_SQL
+    + ", recent AS (SELECT * FROM ar WHERE ts IN (SELECT ts FROM cal ORDER BY ts DESC LIMIT 30)) "
+    + _PAIR_CORR_TEMPLATE_SQL.format(src="recent")
+)
+
+CORRELATION_CLUSTERS_SQL = (
+    _CHOSEN_SQL.replace("WITH bars AS", "WITH RECURSIVE bars AS", 1)
+    + ", rc AS ("
+    + _PAIR_CORR_TEMPLATE_SQL.format(src="ar")
+    + """),
+links AS (SELECT ticker_a AS a, ticker_b AS b FROM rc WHERE ticker_a <> ticker_b AND correlation >= 0.9),
+reach(tk, r) AS (
+  SELECT ticker, ticker FROM t
+  UNION
+  SELECT reach.tk, links.b FROM reach JOIN links ON links.a = reach.r),
+comp AS (SELECT tk AS ticker, min(r) AS cluster_id FROM reach GROUP BY tk)
+SELECT ticker, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size FROM comp
+"""
+)
+
+MOST_CORRELATED_PAIRS_SQL = f"""
+WITH bars AS ({CLEAN_BARS_SQL}),
+v AS (
+  SELECT ticker, ts, close FROM bars WHERE exchange_code = (
+    SELECT exchange_code FROM bars GROUP BY exchange_code ORDER BY count(*) DESC, exchange_code LIMIT 1)),
+tk AS (SELECT DISTINCT ticker FROM v),
+pr AS (SELECT a.ticker AS ta, b.ticker AS tb FROM tk a JOIN tk b ON a.ticker < b.ticker),
+cal AS (SELECT DISTINCT pr.ta, pr.tb, v.ts FROM pr JOIN v ON v.ticker = pr.ta OR v.ticker = pr.tb),
+g AS (
+  SELECT c.ta, c.tb, c.ts, s.side, CASE WHEN s.side = 0 THEN c.ta ELSE c.tb END AS tkr
+  FROM cal c CROSS JOIN (VALUES (0), (1)) s(side)),
+g2 AS (SELECT g.*, v.close FROM g LEFT JOIN v ON v.ticker = g.tkr AND v.ts = g.ts),
+f AS (
+  SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY ta, tb, side ORDER BY ts
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS f FROM g2),
+r AS (
+  SELECT ta, tb, ts, side,
+    CASE WHEN lag(f) OVER w <> 0 THEN f / lag(f) OVER w END - 1 AS r
+  FROM f WINDOW w AS (PARTITION BY ta, tb, side ORDER BY ts)),
+x AS (
+  SELECT ta, tb, ts, max(r) FILTER (WHERE side = 0) AS xa, max(r) FILTER (WHERE side = 1) AS xb
+  FROM r GROUP BY ta, tb, ts),
+s AS (
+  SELECT ta, tb, count(*) AS n, corr(xb, xa) AS c, var_samp(xa) AS va, var_samp(xb) AS vb
+  FROM x WHERE xa IS NOT NULL AND xb IS NOT NULL GROUP BY ta, tb)
+SELECT ta AS ticker_a, tb AS ticker_b, n AS overlap, round_even(c * 1e4, 0) / 1e4 + 0.0 AS correlation
+FROM s WHERE n >= 60 AND va > 0 AND vb > 0
+ORDER BY c DESC, ta, tb LIMIT 100
+"""
+
+
+# -- sketches ------------------------------------------------------------------
+
+def approx_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_volume_quantiles(clean(spark, folder))
+
+
+def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_return_quantiles(enriched(spark, folder))
+
+
+def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_tickers(clean(spark, folder))
+
+
+# -- reference tables ----------------------------------------------------------
+
+def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reference.ingest_status(clean(spark, folder), read_watchlists(spark, folder))
+
+
+INGEST_STATUS_SQL = f"""
+WITH bars AS ({CLEAN_BARS_SQL}), cov AS ({quality.COVERAGE_SQL})
+SELECT e.list_name, e.ticker, CASE WHEN cov.bars IS NULL THEN 'missing' ELSE 'loaded' END AS status,
+  coalesce(cov.bars, 0) AS bars, cov.first_date, cov.last_date
+FROM (SELECT DISTINCT list_name, upper(trim(ticker, ' ')) AS ticker FROM watchlists) e
+LEFT JOIN cov USING (ticker)
+"""
+
+
+def listing_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return reference.listing_mismatches(clean(spark, folder), read_listings(spark, folder))
+
+
+LISTING_MISMATCHES_SQL = f"""
+WITH bars AS ({CLEAN_BARS_SQL}),
+traded AS (SELECT ticker, count(*) AS n FROM bars GROUP BY ticker)
+SELECT ticker, 'no_listing' AS issue, n AS bars FROM traded WHERE ticker NOT IN (SELECT ticker FROM listings)
+UNION ALL
+SELECT DISTINCT ticker, 'no_bars' AS issue, CAST(0 AS BIGINT) AS bars FROM listings
+WHERE ticker NOT IN (SELECT ticker FROM traded)
+"""
+
+
+def venue_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reference.venue_coverage(clean(spark, folder), read_exchanges(spark, folder))
+
+
+VENUE_COVERAGE_SQL = f"""
+WITH bars AS ({CLEAN_BARS_SQL}),
+v AS (SELECT exchange_code, count(DISTINCT ticker) AS tickers, count(*) AS bars, min(ts) AS first_ts,
+        max(ts) AS last_ts FROM bars GROUP BY exchange_code)
+SELECT x.exchange_code, x.exchange_name, coalesce(v.tickers, 0) AS tickers, coalesce(v.bars, 0) AS bars,
+  v.first_ts, v.last_ts
+FROM exchanges x LEFT JOIN v USING (exchange_code)
+"""
+
+
+def sector_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reference.sector_performance(summarized(spark, folder), read_listings(spark, folder))
+
+
+SECTOR_PERFORMANCE_SQL = (
+    _BASE_SQL
+    + """
+SELECT l.sector, count(*) AS tickers, avg(s.cumulative_return_percent) AS mean_return_percent,
+  arg_min(s.ticker, (-s.cumulative_return_percent, s.ticker)) FILTER (WHERE s.cumulative_return_percent IS NOT NULL)
+    AS best_ticker,
+  arg_min(s.ticker, (s.cumulative_return_percent, s.ticker)) FILTER (WHERE s.cumulative_return_percent IS NOT NULL)
+    AS worst_ticker
+FROM summary s JOIN listings l ON l.ticker = s.ticker
+GROUP BY l.sector
+"""
+)
+
+
+def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return reference.watchlist_performance(summarized(spark, folder), read_watchlists(spark, folder))
+
+
+WATCHLIST_PERFORMANCE_SQL = (
+    _BASE_SQL
+    + f"""
+SELECT e.list_name,
+  count(*) FILTER (WHERE s.ticker IS NOT NULL) AS members,
+  count(*) FILTER (WHERE s.ticker IS NULL) AS missing,
+  avg(s.cumulative_return_percent) AS mean_return_percent,
+  arg_min(e.ticker, (-s.cumulative_return_percent, e.ticker)) FILTER (WHERE s.cumulative_return_percent IS NOT NULL)
+    AS best_ticker,
+  arg_min(e.ticker, (s.cumulative_return_percent, e.ticker)) FILTER (WHERE s.cumulative_return_percent IS NOT NULL)
+    AS worst_ticker
+FROM (SELECT DISTINCT list_name, upper(trim(ticker, ' ')) AS ticker FROM watchlists) e
+LEFT JOIN summary s ON s.ticker = e.ticker
+GROUP BY e.list_name
+"""
+)
+
+
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return reference.batch_reconciliation(read_bar_feed(spark, folder), read_fetch_runs(spark, folder))
+
+
+BATCH_RECONCILIATION_SQL = f"""
+WITH p AS ({cleaning.PARSED_FEED_SQL}),
+v AS (SELECT seq, batch_id, seq > min(seq) OVER (PARTITION BY upper(trim(ticker, ' ')), ts_utc) AS sup
+      FROM p WHERE ts_utc IS NOT NULL),
+b AS (
+  SELECT batch_id, count(*) AS rows_landed, count(DISTINCT seq) AS distinct_records,
+    count(DISTINCT seq) FILTER (WHERE ts_utc IS NULL) AS quarantined
+  FROM p GROUP BY batch_id),
+s AS (SELECT batch_id, count(DISTINCT seq) FILTER (WHERE sup) AS superseded FROM v GROUP BY batch_id)
+SELECT r.run_id, r.status, r.rows_claimed, coalesce(b.rows_landed, 0) AS rows_landed,
+  coalesce(b.distinct_records, 0) AS distinct_records, coalesce(b.quarantined, 0) AS quarantined,
+  coalesce(s.superseded, 0) AS superseded, coalesce(b.rows_landed, 0) >= r.rows_claimed AS complete
+FROM fetch_runs r LEFT JOIN b ON b.batch_id = r.run_id LEFT JOIN s ON s.batch_id = r.run_id
+"""
