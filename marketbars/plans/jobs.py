@@ -30,6 +30,8 @@ from marketbars.operators import (
 from marketbars.operators.cleaning import CLEAN_BARS_SQL, CLEAN_BARS_WITH_RECEIPT_SQL
 from marketbars.operators.indicators import ENRICH_TEMPLATE_SQL
 from marketbars.operators.summary import PERFORMANCE_SUMMARY_SQL
+from marketbars.plans import bar_store, daily_etl
+from marketbars.session import work_dir
 from marketbars.sources.tables import (
     read_bar_feed,
     read_exchanges,
@@ -649,3 +651,40 @@ SELECT r.run_id, r.status, r.rows_claimed, coalesce(b.rows_landed, 0) AS rows_la
   coalesce(s.superseded, 0) AS superseded, coalesce(b.rows_landed, 0) >= r.rows_claimed AS complete
 FROM fetch_runs r LEFT JOIN b ON b.batch_id = r.run_id LEFT JOIN s ON s.batch_id = r.run_id
 """
+
+
+# -- whole runs and stored tables -------------------------------------------------
+
+def daily_bar_etl(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The daily run with its defaults (all tickers, 6 months); returns the run report."""
+    out_dir = out_dir or work_dir(spark, "daily-run")
+    return daily_etl.daily_bar_etl(spark, folder, out_dir)
+
+
+def audit_trail(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Audit rows appended by a daily run (the run's own rows)."""
+    out_dir = out_dir or work_dir(spark, "daily-run")
+    report = daily_etl.daily_bar_etl(spark, folder, out_dir, run_label=None)
+    label = daily_etl.latest_completed_run(spark, out_dir)
+    report.count()
+    return daily_etl.audit_trail(spark, out_dir, label)
+
+
+def reload_exports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the daily job, then read its outputs back and register them as views."""
+    out_dir = out_dir or work_dir(spark, "daily-run")
+    daily_etl.daily_bar_etl(spark, folder, out_dir)
+    return daily_etl.register_views(spark, out_dir)
+
+
+def incremental_bar_upsert(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Merge every landing batch into a stored clean-bars table, in two runs.
+
+    The first run stops halfway through the run ids; the second resumes after
+    its commit. The result equals the clean bars of the whole feed.
+    """
+    store_root = store_root or work_dir(spark, "bar-store")
+    ids = [r.run_id for r in read_fetch_runs(spark, folder).select("run_id").orderBy("run_id").collect()]
+    if ids:
+        bar_store.incremental_bar_upsert(spark, folder, store_root, upto_run_id=ids[len(ids) // 2])
+    return bar_store.incremental_bar_upsert(spark, folder, store_root)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution re-plans
@@ -27,14 +31,23 @@ def build_session(master: str | None = None, app_name: str = "marketbars", **con
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep state write there. It must be a folder all
-    executors share; the caller configures it.
+    Jobs that cut lineage or keep state write there. On a cluster it must be
+    configured, as a folder all executors share. Only a local-mode session
+    without one gets a fresh folder of its own, since there the driver and
+    executors share one machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder")
+        configured = tempfile.mkdtemp(prefix="marketbars-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one job's outputs under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "marketbars", f"{name}-{uuid.uuid4().hex[:12]}")
