@@ -2,7 +2,6 @@
 
 from marketbars.functions.numeric import (
     exact_sum,
-    full_frame,
     nan_to_null,
     round_half_even,
     round_half_up,
@@ -12,7 +11,6 @@ from marketbars.functions.bar_time import parse_bar_time
 
 __all__ = [
     "exact_sum",
-    "full_frame",
     "nan_to_null",
     "parse_bar_time",
     "round_half_even",

@@ -75,8 +75,33 @@ def clean_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
     ``extra`` names feed columns to carry along (``received_at`` for the
     latency report). Running the job on its own output changes nothing.
+
+    The feed is hashed on the normalised ticker first and the bar time is
+    parsed after the exchange, so parsing runs in every reducer in parallel
+    however the landed files are laid out; the same exchange then serves the
+    deduplication window and every indicator window downstream. Rows with an
+    unreadable time sort first within their ticker and are dropped after the
+    window.
     """
-    return first_arrivals(valid_feed_rows(feed, extra)).select(*CLEAN_BAR_COLUMNS, *extra)
+    rows = feed.select(
+        normalize_ticker(F.col("ticker")).alias("ticker"),
+        "bar_time",
+        *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
+        "volume",
+        "dividends",
+        "stock_splits",
+        "exchange_code",
+        "seq",
+        "batch_id",
+        *extra,
+    ).repartition("ticker")
+    parsed = rows.withColumn("ts", parse_bar_time(F.col("bar_time")))
+    w = Window.partitionBy("ticker").orderBy("ts", "seq")
+    prev_ts = F.lag("ts").over(w)
+    kept = parsed.withColumn("_starts_bar", prev_ts.isNull() | (prev_ts != F.col("ts"))).where(
+        F.col("ts").isNotNull() & F.col("_starts_bar")
+    )
+    return kept.select(*CLEAN_BAR_COLUMNS, *extra)
 
 
 def quarantine_bar_rows(feed: DataFrame) -> DataFrame:

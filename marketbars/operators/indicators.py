@@ -5,9 +5,12 @@ series ordered by ``ts``. Spark evaluates every frame of that specification
 in the window operators that follow one hash exchange on the series key, so
 adding an indicator adds no shuffle. Frames count bars, not calendar days.
 
-Exactness: rolling price sums are taken in decimal, and the volatility uses
-exact integer sums of the 4-place returns, so the value of a bar does not
-depend on summation order or on how the input was partitioned.
+Rolling sums over the last N bars are differences of running sums,
+``total(t) - total(t - N)``, which cost one step per bar where a sliding
+frame would re-aggregate N rows per bar. Prices are summed in decimal and the
+volatility uses integer sums of the 4-place returns, so every rolling sum is
+exact: the value of a bar does not depend on summation order or on how the
+input was partitioned.
 """
 
 from __future__ import annotations
@@ -17,11 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.numeric import (
-    PRICE_DECIMAL,
-    full_frame,
-    round_half_even,
-)
+from marketbars.functions.numeric import PRICE_DECIMAL, round_half_even
 
 SERIES_KEY = ("ticker",)
 
@@ -47,10 +46,6 @@ def _series_window(keys: Sequence[str]):
     return Window.partitionBy(*keys).orderBy("ts")
 
 
-def _trailing(keys: Sequence[str], size: int):
-    return _series_window(keys).rowsBetween(-(size - 1), 0)
-
-
 def _running(keys: Sequence[str], end: int = 0):
     return _series_window(keys).rowsBetween(Window.unboundedPreceding, end)
 
@@ -60,115 +55,88 @@ def _percent_change(curr: Column, prev: Column) -> Column:
     return (F.try_divide(curr, prev) - F.lit(1.0)) * F.lit(100.0)
 
 
-def with_filled_close(bars: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Add ``_f``, the last non-null close at or before each bar."""
-    return bars.withColumn("_f", F.last("close", ignorenulls=True).over(_running(keys)))
+def _total(running_sum: Column) -> Column:
+    """A running sum that is 0, not null, before the first non-null value."""
+    return F.coalesce(running_sum, F.lit(0))
 
 
-def add_daily_return(bars: DataFrame, keys: Sequence[str] = SERIES_KEY, fill: bool = True) -> DataFrame:
-    """Percent change in close, 4 places half to even; null on a series' first bar.
+def _indicator_levels(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All indicators in four window levels over one partitioning and order.
 
-    With ``fill`` the last known close stands in for a missing one, so a bar
-    with a null close returns 0 and the next bar is measured from the last
-    known close. Without it, a null on either side gives null.
+    Each level is a single ``select`` whose window expressions depend only on
+    the level before, so Spark plans one window operator per level (frames may
+    differ within one operator) on top of one exchange and one sort. Rolling
+    sums are differences of running sums, exact in decimal. Column pruning
+    drops the expressions a caller does not select.
     """
     w = _series_window(keys)
-    if fill:
-        bars = bars if "_f" in bars.columns else with_filled_close(bars, keys)
-        change = _percent_change(F.col("_f"), F.lag("_f").over(w))
-    else:
-        change = _percent_change(F.col("close"), F.lag("close").over(w))
-    return bars.withColumn("daily_return_percent", round_half_even(change, 4))
-
-
-def add_cumulative_return(bars: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Compounded percent return since the first known close, 4 places.
-
-    Compounding the unrounded daily changes telescopes to filled close over
-    first close. It is null up to and including the first known close, when
-    that close is 0, and on every bar after a bar whose close is 0.
-    """
-    bars = bars if "_f" in bars.columns else with_filled_close(bars, keys)
+    run = _running(keys)
     before = _running(keys, -1)
-    c0 = F.first("close", ignorenulls=True).over(_running(keys))
-    known_before = F.count("close").over(before) > 0
-    zero_before = F.coalesce(F.max(F.col("close") == 0).over(before), F.lit(False))
-    value = round_half_even(_percent_change(F.col("_f"), c0), 4)
-    return bars.withColumn(
-        "cumulative_return_percent",
-        F.when(known_before & ~zero_before & (c0 != 0), value),
-    )
-
-
-def add_moving_average(
-    bars: DataFrame, size: int, name: str, keys: Sequence[str] = SERIES_KEY
-) -> DataFrame:
-    """Mean close of this bar and the ``size - 1`` before it, 2 places.
+    price = F.col("close").cast(PRICE_DECIMAL)
 
-    Null unless all ``size`` bars exist and have a close; closes are not
-    carried over. The sum is exact (decimal), then divided as a double.
-    """
-    w = _trailing(keys, size)
-    total = F.sum(F.col("close").cast(PRICE_DECIMAL)).over(w).cast("double")
-    mean = total / F.lit(float(size))
-    return bars.withColumn(
-        name, F.when(full_frame(F.col("close"), w, size), round_half_even(mean, 2))
+    level1 = bars.select(
+        "*",
+        F.last("close", ignorenulls=True).over(run).alias("_f"),
+        F.first("close", ignorenulls=True).over(run).alias("_c0"),
+        F.count("close").over(before).alias("_known_before"),
+        F.max(F.col("close") == 0).over(before).alias("_zero_before"),
+        F.lag("close").over(w).alias("_pc"),
+        _total(F.sum(price).over(run)).alias("_ps"),
+        F.count("close").over(run).alias("_pn"),
     )
-
-
-def add_rolling_volatility(
-    bars: DataFrame,
-    size: int = VOLATILITY_WINDOW,
-    periods: int = PERIODS_PER_YEAR,
-    keys: Sequence[str] = SERIES_KEY,
-) -> DataFrame:
-    """Sample std of the last ``size`` rounded daily returns times sqrt(periods).
-
-    Returns carry 4 decimals, so ``k = return * 10^4`` is an integer and the
-    variance ``(n * sum(k^2) - sum(k)^2) / (n (n - 1))`` is computed exactly in
-    decimal before one square root. Needs ``daily_return_percent``.
-    """
-    w = _trailing(keys, size)
-    k = F.rint(F.col("daily_return_percent") * F.lit(1e4)).cast("decimal(38,0)")
-    s1 = F.sum(k).over(w)
-    s2 = F.sum(k * k).over(w)
-    numerator = (F.lit(size).cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
-    variance = numerator / F.lit(float(size * (size - 1)))
-    vol = F.sqrt(variance) / F.lit(1e4) * F.sqrt(F.lit(float(periods)))
-    return bars.withColumn(
-        "volatility_30d_percent",
-        F.when(full_frame(F.col("daily_return_percent"), w, size), round_half_even(vol, 2)),
+    d = price - F.col("_pc").cast(PRICE_DECIMAL)
+    gain = F.when(d > 0, d).when(d.isNotNull(), F.lit(0))
+    loss = F.when(d < 0, -d).when(d.isNotNull(), F.lit(0))
+    level2 = level1.select(
+        "*",
+        F.lag("_f").over(w).alias("_pf"),
+        *[F.lag(c, n, 0).over(w).alias(f"{c}{n}") for c in ("_ps", "_pn") for n in (SHORT_MA, LONG_MA)],
+        _total(F.sum(gain).over(run)).alias("_sg"),
+        _total(F.sum(loss).over(run)).alias("_sl"),
+        F.count(d).over(run).alias("_nd"),
     )
-
-
-def add_rsi(bars: DataFrame, size: int = RSI_WINDOW, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
-    """Relative strength index from simple means of gains and losses, 2 places.
-
-    ``d`` is the close-to-close change (never carried over). Over the last
-    ``size`` changes, all present: ``100 - 100 / (1 + G / L)``; ``L = 0`` with
-    ``G > 0`` gives 100 and ``G = L = 0`` gives null.
-    """
-    w = _series_window(keys)
-    price = F.col("close").cast(PRICE_DECIMAL)
-    d = price - F.lag(price).over(w)
-    bars = bars.withColumn("_d", d)
-    gain = F.when(F.col("_d") > 0, F.col("_d")).when(F.col("_d").isNotNull(), F.lit(0))
-    loss = F.when(F.col("_d") < 0, -F.col("_d")).when(F.col("_d").isNotNull(), F.lit(0))
-    frame = _trailing(keys, size)
-    g = F.sum(gain).over(frame).cast("double") / F.lit(float(size))
-    lo = F.sum(loss).over(frame).cast("double") / F.lit(float(size))
-    rsi = (
-        F.when(lo == 0, F.when(g > 0, F.lit(100.0)))
-        .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))
+    daily = round_half_even(_percent_change(F.col("_f"), F.col("_pf")), 4)
+    k = F.rint(daily * F.lit(1e4)).cast("decimal(38,0)")
+    level3 = level2.withColumn("daily_return_percent", daily).select(
+        "*",
+        *[F.lag(c, RSI_WINDOW, 0).over(w).alias(f"{c}_lag") for c in ("_sg", "_sl", "_nd")],
+        _total(F.sum(k).over(run)).alias("_s1"),
+        _total(F.sum(k * k).over(run)).alias("_s2"),
+        F.count(k).over(run).alias("_nk"),
+    )
+    level4 = level3.select(
+        "*", *[F.lag(c, VOLATILITY_WINDOW, 0).over(w).alias(f"{c}_lag") for c in ("_s1", "_s2", "_nk")]
     )
-    return bars.withColumn(
-        "rsi_14", F.when(full_frame(F.col("_d"), frame, size), round_half_even(rsi, 2))
-    ).drop("_d")
-
 
-def add_trading_range(bars: DataFrame) -> DataFrame:
-    """High minus low, 2 places; negative where the feed has high below low."""
-    return bars.withColumn("trading_range", round_half_even(F.col("high") - F.col("low"), 2))
+    def moving_average(size: int) -> Column:
+        total = (F.col("_ps") - F.col(f"_ps{size}")).cast("double") / F.lit(float(size))
+        return F.when(F.col("_pn") - F.col(f"_pn{size}") == size, round_half_even(total, 2))
+
+    cumulative = round_half_even(_percent_change(F.col("_f"), F.col("_c0")), 4)
+    zero_before = F.coalesce(F.col("_zero_before"), F.lit(False))
+    s1 = F.col("_s1") - F.col("_s1_lag")
+    s2 = F.col("_s2") - F.col("_s2_lag")
+    n_vol = VOLATILITY_WINDOW
+    numerator = (F.lit(n_vol).cast("decimal(38,0)") * s2 - s1 * s1).cast("double")
+    vol = F.sqrt(numerator / F.lit(float(n_vol * (n_vol - 1)))) / F.lit(1e4) * F.sqrt(F.lit(float(PERIODS_PER_YEAR)))
+    g = (F.col("_sg") - F.col("_sg_lag")).cast("double") / F.lit(float(RSI_WINDOW))
+    lo = (F.col("_sl") - F.col("_sl_lag")).cast("double") / F.lit(float(RSI_WINDOW))
+    rsi_value = F.when(lo == 0, F.when(g > 0, F.lit(100.0))).otherwise(
+        F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo)
+    )
+    return level4.select(
+        *bars.columns,
+        "daily_return_percent",
+        F.when((F.col("_known_before") > 0) & ~zero_before & (F.col("_c0") != 0), cumulative).alias(
+            "cumulative_return_percent"
+        ),
+        moving_average(SHORT_MA).alias("ma_7"),
+        moving_average(LONG_MA).alias("ma_30"),
+        F.when(F.col("_nk") - F.col("_nk_lag") == n_vol, round_half_even(vol, 2)).alias("volatility_30d_percent"),
+        F.when(F.col("_nd") - F.col("_nd_lag") == RSI_WINDOW, round_half_even(rsi_value, 2)).alias("rsi_14"),
+        round_half_even(F.col("high") - F.col("low"), 2).alias("trading_range"),
+        round_half_even(_percent_change(F.col("close"), F.col("_pc")), 4).alias("_unfilled_return"),
+    )
 
 
 def enrich_bars(bars: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
@@ -177,45 +145,39 @@ def enrich_bars(bars: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
     One series never affects another: every window is partitioned by
     ``keys`` (normally the ticker).
     """
-    out = with_filled_close(bars, keys)
-    out = add_daily_return(out, keys)
-    out = add_cumulative_return(out, keys)
-    out = add_moving_average(out, SHORT_MA, "ma_7", keys)
-    out = add_moving_average(out, LONG_MA, "ma_30", keys)
-    out = add_rolling_volatility(out, keys=keys)
-    out = add_rsi(out, keys=keys)
-    out = add_trading_range(out)
-    return out.drop("_f").select(*bars.columns, *INDICATOR_COLUMNS)
+    return _indicator_levels(bars, keys).select(*bars.columns, *INDICATOR_COLUMNS)
+
+
+def _only(bars: DataFrame, *columns: str) -> DataFrame:
+    return _indicator_levels(bars, SERIES_KEY).select("ticker", "ts", *columns)
 
 
 def daily_return(bars: DataFrame) -> DataFrame:
-    return add_daily_return(bars).select("ticker", "ts", "daily_return_percent")
+    return _only(bars, "daily_return_percent")
 
 
 def daily_return_unfilled(bars: DataFrame) -> DataFrame:
-    return add_daily_return(bars, fill=False).select("ticker", "ts", "daily_return_percent")
+    return _only(bars, "_unfilled_return").withColumnRenamed("_unfilled_return", "daily_return_percent")
 
 
 def cumulative_return(bars: DataFrame) -> DataFrame:
-    return add_cumulative_return(bars).select("ticker", "ts", "cumulative_return_percent")
+    return _only(bars, "cumulative_return_percent")
 
 
 def moving_averages(bars: DataFrame) -> DataFrame:
-    out = add_moving_average(bars, SHORT_MA, "ma_7")
-    return add_moving_average(out, LONG_MA, "ma_30").select("ticker", "ts", "ma_7", "ma_30")
+    return _only(bars, "ma_7", "ma_30")
 
 
 def rolling_volatility(bars: DataFrame) -> DataFrame:
-    out = add_rolling_volatility(add_daily_return(bars))
-    return out.select("ticker", "ts", "volatility_30d_percent")
+    return _only(bars, "volatility_30d_percent")
 
 
 def rsi(bars: DataFrame) -> DataFrame:
-    return add_rsi(bars).select("ticker", "ts", "rsi_14")
+    return _only(bars, "rsi_14")
 
 
 def trading_range(bars: DataFrame) -> DataFrame:
-    return add_trading_range(bars).select("ticker", "ts", "trading_range")
+    return _only(bars, "trading_range")
 
 
 # DuckDB statement of the indicator set over clean bars held in a view or
