@@ -37,12 +37,14 @@ def with_bar_instant(feed: DataFrame) -> DataFrame:
     return feed.withColumn("ts", parse_bar_time(F.col("bar_time")))
 
 
-def valid_feed_rows(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Feed rows with a readable bar time, ticker and prices normalised."""
-    rows = with_bar_instant(feed).where(F.col("ts").isNotNull())
-    cols = [
+def _normalized_feed(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Feed rows with ticker and prices normalised, hashed on the ticker.
+
+    The bar time is parsed after this exchange (see ``clean_bars``).
+    """
+    return feed.select(
         normalize_ticker(F.col("ticker")).alias("ticker"),
-        F.col("ts"),
+        "bar_time",
         *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
         "volume",
         "dividends",
@@ -51,8 +53,19 @@ def valid_feed_rows(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         "seq",
         "batch_id",
         *extra,
-    ]
-    return rows.select(*cols)
+    ).repartition("ticker")
+
+
+def valid_feed_rows(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Feed rows with a readable bar time, ticker and prices normalised.
+
+    The rows come hashed on ticker, which also clusters every ``(ticker, ts)``.
+    """
+    rows = _normalized_feed(feed, extra).withColumn("ts", parse_bar_time(F.col("bar_time")))
+    return rows.where(F.col("ts").isNotNull()).select(
+        "ticker", "ts", *PRICE_COLUMNS, "volume", "dividends", "stock_splits",
+        "exchange_code", "seq", "batch_id", *extra,
+    )
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -83,19 +96,7 @@ def clean_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     unreadable time sort first within their ticker and are dropped after the
     window.
     """
-    rows = feed.select(
-        normalize_ticker(F.col("ticker")).alias("ticker"),
-        "bar_time",
-        *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-        "volume",
-        "dividends",
-        "stock_splits",
-        "exchange_code",
-        "seq",
-        "batch_id",
-        *extra,
-    ).repartition("ticker")
-    parsed = rows.withColumn("ts", parse_bar_time(F.col("bar_time")))
+    parsed = _normalized_feed(feed, extra).withColumn("ts", parse_bar_time(F.col("bar_time")))
     w = Window.partitionBy("ticker").orderBy("ts", "seq")
     prev_ts = F.lag("ts").over(w)
     kept = parsed.withColumn("_starts_bar", prev_ts.isNull() | (prev_ts != F.col("ts"))).where(
@@ -118,8 +119,9 @@ def quarantine_bar_rows(feed: DataFrame) -> DataFrame:
 
 def normalize_timestamps(feed: DataFrame) -> DataFrame:
     """Each valid delivery's raw bar time and its UTC instant, once per ``seq``."""
-    rows = with_bar_instant(feed).where(F.col("ts").isNotNull())
-    return rows.select("seq", "bar_time", "ts").dropDuplicates(["seq"])
+    rows = feed.select("seq", "bar_time").repartition("seq")
+    parsed = rows.withColumn("ts", parse_bar_time(F.col("bar_time"))).where(F.col("ts").isNotNull())
+    return parsed.dropDuplicates(["seq"])
 
 
 def duplicate_bar_conflicts(feed: DataFrame) -> DataFrame:
@@ -127,11 +129,11 @@ def duplicate_bar_conflicts(feed: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per ``seq`` (exact repeats collapse), then
     grouped by bar. Both aggregations cluster on ``(ticker, ts)``, so one
-    exchange serves them. Two copies disagree when the smallest and largest
+    exchange (the ticker hash of ``valid_feed_rows``) serves them. Two copies disagree when the smallest and largest
     value tuples differ; tuple comparison treats two nulls as equal.
     """
     values = F.struct(*[F.col(c) for c in (*PRICE_COLUMNS, "volume")])
-    rows = valid_feed_rows(feed).repartition("ticker", "ts")
+    rows = valid_feed_rows(feed)
     per_seq = rows.groupBy("ticker", "ts", "seq").agg(F.first(values).alias("v"))
     grouped = per_seq.groupBy("ticker", "ts").agg(
         F.count("*").alias("copies"),

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import normalize_ticker, with_bar_instant
+from marketbars.functions.bar_time import parse_bar_time
+from marketbars.operators.cleaning import normalize_ticker
 from marketbars.operators.quality import coverage
 from marketbars.operators.selection import watchlist_entries
 
@@ -111,21 +112,22 @@ def batch_reconciliation(feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per fetch run: rows landed, distinct records, quarantined, superseded, complete.
 
     A record (one ``seq``) is superseded when it is valid but another record
-    of the same bar has a smaller ``seq``.
+    of the same bar has a smaller ``seq``. Rows are hashed on the normalised
+    ticker, the bar time is parsed after that exchange, and the smallest
+    ``seq`` of each bar comes from a window on the same partitioning.
     """
-    parsed = with_bar_instant(feed)
-    valid = parsed.where(F.col("ts").isNotNull())
-    key_min = Window.partitionBy("_t", "ts")
-    flagged_valid = valid.withColumn("_t", normalize_ticker(F.col("ticker"))).select(
+    rows = feed.select(
+        "seq", "batch_id", "bar_time", normalize_ticker(F.col("ticker")).alias("_t")
+    ).repartition("_t")
+    parsed = rows.withColumn("ts", parse_bar_time(F.col("bar_time")))
+    first_seq = F.min("seq").over(Window.partitionBy("_t", "ts"))
+    flagged = parsed.select(
         "seq",
         "batch_id",
-        F.lit(False).alias("_bad"),
-        (F.col("seq") > F.min("seq").over(key_min)).alias("_superseded"),
+        F.col("ts").isNull().alias("_bad"),
+        (F.col("ts").isNotNull() & (F.col("seq") > first_seq)).alias("_superseded"),
     )
-    flagged_bad = parsed.where(F.col("ts").isNull()).select(
-        "seq", "batch_id", F.lit(True).alias("_bad"), F.lit(False).alias("_superseded")
-    )
-    per_record = flagged_valid.unionByName(flagged_bad).groupBy("batch_id", "seq").agg(
+    per_record = flagged.groupBy("batch_id", "seq").agg(
         F.count("*").alias("_copies"),
         F.max("_bad").alias("_bad"),
         F.max("_superseded").alias("_superseded"),
@@ -148,4 +150,3 @@ def batch_reconciliation(feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
         F.coalesce(F.col("superseded"), F.lit(0)).cast("long").alias("superseded"),
         (landed >= F.col("rows_claimed")).alias("complete"),
     )
-

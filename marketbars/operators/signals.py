@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import RETURN_DECIMAL, round_half_up
+from marketbars.functions.ordering import ordered
 
 # Labels of the analytic views, as they appear in the output.
 RISK_LOW_HIGH = "Low Risk / High Return"
@@ -31,7 +32,7 @@ MOVER_COLUMNS = ("ticker", "ts", "daily_return_percent", "close", "volume")
 
 def performance_ranking(summary: DataFrame) -> DataFrame:
     """Tickers by cumulative return, best first, nulls last, ties by ticker."""
-    return summary.select(
+    out = summary.select(
         "ticker",
         "start_price",
         "end_price",
@@ -39,7 +40,8 @@ def performance_ranking(summary: DataFrame) -> DataFrame:
         "volatility_30d_percent",
         "rsi_14",
         "trading_days",
-    ).orderBy(F.col("cumulative_return_percent").desc_nulls_last(), "ticker")
+    )
+    return ordered(out, F.col("cumulative_return_percent").desc_nulls_last(), "ticker")
 
 
 def risk_return(summary: DataFrame, vol_threshold: float = 20.0) -> DataFrame:
@@ -52,13 +54,14 @@ def risk_return(summary: DataFrame, vol_threshold: float = 20.0) -> DataFrame:
         .when((r <= 0) & (v < vol_threshold), RISK_LOW_LOW)
         .otherwise(RISK_HIGH_LOW)
     )
-    return summary.select(
+    out = summary.select(
         "ticker",
         r.alias("cumulative_return_percent"),
         v.alias("volatility_30d_percent"),
         round_half_up(F.try_divide(r, v), 2).alias("sharpe_proxy"),
         category.alias("risk_category"),
-    ).orderBy(F.col("sharpe_proxy").desc_nulls_last(), "ticker")
+    )
+    return ordered(out, F.col("sharpe_proxy").desc_nulls_last(), "ticker")
 
 
 def rsi_signal_label(rsi_col, high: float = 70.0, low: float = 30.0):
@@ -67,22 +70,24 @@ def rsi_signal_label(rsi_col, high: float = 70.0, low: float = 30.0):
 
 def rsi_signals(summary: DataFrame) -> DataFrame:
     """Each ticker labelled overbought, oversold or neutral from its latest RSI."""
-    return summary.select(
+    out = summary.select(
         "ticker",
         "rsi_14",
         "cumulative_return_percent",
         rsi_signal_label(F.col("rsi_14")).alias("rsi_signal"),
-    ).orderBy(F.col("rsi_14").desc_nulls_last(), "ticker")
+    )
+    return ordered(out, F.col("rsi_14").desc_nulls_last(), "ticker")
 
 
 def liquidity_ranking(summary: DataFrame) -> DataFrame:
     """Tickers by average daily volume, also in millions (2 places, half up)."""
-    return summary.select(
+    out = summary.select(
         "ticker",
         "avg_volume",
         "trading_days",
         round_half_up(F.col("avg_volume") / F.lit(1e6), 2).alias("avg_volume_millions"),
-    ).orderBy(F.col("avg_volume").desc_nulls_last(), "ticker")
+    )
+    return ordered(out, F.col("avg_volume").desc_nulls_last(), "ticker")
 
 
 def _mover_order():
@@ -132,14 +137,15 @@ def trend_signals(enriched: DataFrame, k: int = 30) -> DataFrame:
     both = enriched.where(F.col("ma_7").isNotNull() & F.col("ma_30").isNotNull())
     w = Window.partitionBy("ticker").orderBy(F.col("ts").desc())
     latest = both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-    return latest.select(
+    latest = latest.select(
         "ticker",
         F.col("ts").alias("date"),
         "close",
         "ma_7",
         "ma_30",
         trend_label(F.col("ma_7"), F.col("ma_30")).alias("trend_signal"),
-    ).orderBy("ticker", F.col("date").desc())
+    )
+    return ordered(latest, "ticker", F.col("date").desc())
 
 
 def ma_crossovers(enriched: DataFrame) -> DataFrame:
@@ -169,7 +175,7 @@ def monthly_returns(enriched: DataFrame) -> DataFrame:
         F.count("*").alias("trading_days"),
         round_half_up(mean_volume / F.lit(1e6), 2).alias("avg_daily_volume_millions"),
     )
-    return out.orderBy("ticker", "month")
+    return ordered(out, "ticker", "month")
 
 
 def exchange_daily_breadth(enriched: DataFrame) -> DataFrame:

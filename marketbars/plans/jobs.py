@@ -59,8 +59,8 @@ def enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarized(spark: SparkSession, folder: str) -> DataFrame:
-    """Performance summary over all bars."""
-    return summary.performance_summary(enriched(spark, folder))
+    """Performance summary over all bars (unordered, for reuse)."""
+    return summary.summary_table(enriched(spark, folder))
 
 
 # -- ingestion -----------------------------------------------------------------
@@ -225,7 +225,7 @@ COVERAGE_SQL = _BASE_SQL + quality.COVERAGE_SQL
 # -- summary and analytic views --------------------------------------------------
 
 def performance_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summarized(spark, folder)
+    return summary.performance_summary(enriched(spark, folder))
 
 
 PERFORMANCE_SUMMARY_JOB_SQL = _BASE_SQL + "SELECT * FROM summary"
@@ -365,7 +365,7 @@ def period_performance(spark: SparkSession, folder: str, as_of: dt.date | None =
         tagged = bars.withColumn("period", F.explode(selection.periods_of_bar(as_of)))
     keys = ("period", "ticker")
     rich = indicators.enrich_bars(tagged, keys=keys)
-    return rich.groupBy(*keys).agg(*summary.summary_aggregates())
+    return summary.summary_table(rich, keys)
 
 
 PERIOD_PERFORMANCE_SQL = f"""
