@@ -1,19 +1,15 @@
 """Column-level helpers: rounding, missing values, bar-time parsing."""
 
 from marketbars.functions.numeric import (
-    exact_sum,
     nan_to_null,
     round_half_even,
     round_half_up,
-    safe_ratio,
 )
 from marketbars.functions.bar_time import parse_bar_time
 
 __all__ = [
-    "exact_sum",
     "nan_to_null",
     "parse_bar_time",
     "round_half_even",
     "round_half_up",
-    "safe_ratio",
 ]

@@ -40,11 +40,3 @@ def nan_to_null(col: Column) -> Column:
     return F.nanvl(col, F.lit(None).cast("double"))
 
 
-def exact_sum(col: Column, decimal_type: str = PRICE_DECIMAL) -> Column:
-    """Order-independent sum of doubles, returned as a double."""
-    return F.sum(col.cast(decimal_type)).cast("double")
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is 0 or either side is null."""
-    return F.try_divide(num, den)

@@ -240,6 +240,3 @@ FROM s4
 """
 
 
-def enrich_sql(bars_sql: str, keys: str = "ticker") -> str:
-    """DuckDB SQL for the enriched bars of the rows selected by ``bars_sql``."""
-    return f"WITH bars AS ({bars_sql}) SELECT * FROM (" + ENRICH_TEMPLATE_SQL.format(keys=keys) + ") e"

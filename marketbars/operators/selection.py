@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import normalize_ticker
@@ -50,12 +50,16 @@ def watchlist_tickers(bars: DataFrame, watchlists: DataFrame, list_name: str) ->
     """A watchlist's tickers that have bars, in list order (first position wins).
 
     This is the short ticker list of a user's watchlist, brought to the driver
-    to name output columns; it is bounded by the list, not by the data.
+    to name output columns; it is bounded by the list, not by the data. The
+    bars are filtered to the listed tickers before anything else, a filter
+    Catalyst pushes below the cleaning window to the feed scan.
     """
-    entries = watchlist_entries(watchlists, list_name)
-    loaded = entries.join(bars.select("ticker").distinct(), "ticker", "left_semi")
-    rows = loaded.orderBy("position", "ticker").select("ticker").collect()
-    return [r.ticker for r in rows]
+    entries = watchlist_entries(watchlists, list_name).orderBy("position", "ticker").collect()
+    listed = [r.ticker for r in entries]
+    if not listed:
+        return []
+    present = {r.ticker for r in bars.where(F.col("ticker").isin(listed)).select("ticker").distinct().collect()}
+    return [t for t in listed if t in present]
 
 
 def default_as_of(bars: DataFrame) -> dt.date | None:
@@ -98,15 +102,3 @@ def periods_of_bar(as_of: dt.date) -> F.Column:
         inside = (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz"))
         labels.append(F.when(inside, F.lit(name)))
     return F.filter(F.array(*labels), lambda x: x.isNotNull())
-
-
-def first_position_order(entries: DataFrame) -> DataFrame:
-    """Rank a list's tickers by first position (ties by ticker)."""
-    w = Window.partitionBy("list_name").orderBy("position", "ticker")
-    return entries.withColumn("list_rank", F.row_number().over(w))
-
-
-WATCHLIST_ENTRIES_SQL = """
-SELECT list_name, upper(trim(ticker, ' ')) AS ticker, min(position) AS position
-FROM watchlists GROUP BY list_name, upper(trim(ticker, ' '))
-"""

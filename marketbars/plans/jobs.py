@@ -404,32 +404,48 @@ def aligned_returns(spark: SparkSession, folder: str, list_name: str | None = No
 
 
 def return_correlation(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
-    return cross_section.return_correlation(aligned_returns(spark, folder, list_name))
+    tickers = chosen_tickers(spark, folder, list_name)
+    returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
+    return cross_section.return_correlation(returns, n_tickers=len(tickers))
 
 
 def correlation_matrix(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
     tickers = chosen_tickers(spark, folder, list_name)
     returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
-    return cross_section.correlation_matrix(cross_section.return_correlation(returns), tickers)
+    pairs = cross_section.return_correlation(returns, n_tickers=len(tickers))
+    return cross_section.correlation_matrix(pairs, tickers)
 
 
 def recent_correlation(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
-    returns = aligned_returns(spark, folder, list_name)
-    return cross_section.return_correlation(cross_section.latest_calendar(returns, 30))
+    tickers = chosen_tickers(spark, folder, list_name)
+    returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
+    return cross_section.return_correlation(cross_section.latest_calendar(returns, 30), n_tickers=len(tickers))
 
 
 def correlation_clusters(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
     tickers = chosen_tickers(spark, folder, list_name)
     returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
-    pairs = cross_section.return_correlation(returns)
+    pairs = cross_section.return_correlation(returns, n_tickers=len(tickers))
     return clusters.correlation_clusters(pairs, threshold=0.9)
 
 
+def venue_profile(spark: SparkSession, folder: str, exchange_code: str | None = None) -> tuple[str | None, int]:
+    """A venue (default: the one with the most clean bars, ties by code) and its ticker count.
+
+    One small aggregate over the clean bars gives both, per venue.
+    """
+    counts = clean(spark, folder).groupBy("exchange_code").agg(
+        F.count("*").alias("n"), F.countDistinct("ticker").alias("tickers")
+    )
+    if exchange_code is not None:
+        counts = counts.where(F.col("exchange_code") == exchange_code)
+    row = counts.orderBy(F.col("n").desc(), "exchange_code").first()
+    return (row.exchange_code, row.tickers) if row else (exchange_code, 0)
+
+
 def busiest_venue(spark: SparkSession, folder: str) -> str | None:
     """The venue with the most clean bars (ties by code): the default venue."""
-    counts = clean(spark, folder).groupBy("exchange_code").agg(F.count("*").alias("n"))
-    row = counts.orderBy(F.col("n").desc(), "exchange_code").first()
-    return row.exchange_code if row else None
+    return venue_profile(spark, folder)[0]
 
 
 def venue_bars(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
@@ -438,12 +454,16 @@ def venue_bars(spark: SparkSession, folder: str, exchange_code: str | None = Non
 
 
 def most_correlated_pairs(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
-    return cross_section.most_correlated_pairs(venue_bars(spark, folder, exchange_code), k=100, min_overlap=60)
+    code, n = venue_profile(spark, folder, exchange_code)
+    bars = clean(spark, folder).where(F.col("exchange_code") == code)
+    return cross_section.most_correlated_pairs(bars, k=100, min_overlap=60, n_tickers=n)
 
 
 def approx_correlated_pairs(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
     """Pairs of one venue correlated at 0.9 or more (reported exactly, so within every bound)."""
-    return cross_section.correlated_pairs_above(venue_bars(spark, folder, exchange_code), threshold=0.9, min_overlap=60)
+    code, n = venue_profile(spark, folder, exchange_code)
+    bars = clean(spark, folder).where(F.col("exchange_code") == code)
+    return cross_section.correlated_pairs_above(bars, threshold=0.9, min_overlap=60, n_tickers=n)
 
 
 _CHOSEN_SQL = f"""
