@@ -6,11 +6,14 @@ tickers, and writes NaN for missing prices. ``clean_bars`` turns it into one
 row per ``(ticker, ts)``; rows whose bar time cannot be read go to
 ``quarantine_bar_rows`` instead.
 
-Deduplication runs in a window partitioned by ticker and ordered by
-``(ts, seq)``: a row is kept when it starts a new ``ts`` within its ticker.
-That plan hashes on ``ticker`` and sorts on ``(ticker, ts, seq)``, which is
-exactly the distribution and order the indicator windows need next, so the
-whole clean-and-enrich pipeline runs on one exchange and one sort.
+Any record may be repeated any number of times, so copies are collapsed
+first, in a partial aggregation keyed by ticker and raw bar time: each task
+reduces its own copies before the exchange, which hashes on that pair and so
+spreads even a hot ticker. Bar times are parsed after that exchange, in
+parallel. What is left is bounded by trading days per ticker, and a window
+hashed on ticker and ordered by ``(ts, seq)`` keeps the first delivery of
+each instant; it sorts on ``(ticker, ts, seq)``, exactly the distribution and
+order the indicator windows need next, so the indicators add no exchange.
 """
 
 from __future__ import annotations
@@ -37,11 +40,8 @@ def with_bar_instant(feed: DataFrame) -> DataFrame:
     return feed.withColumn("ts", parse_bar_time(F.col("bar_time")))
 
 
-def _normalized_feed(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Feed rows with ticker and prices normalised, hashed on the ticker.
-
-    The bar time is parsed after this exchange (see ``clean_bars``).
-    """
+def _normalized(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Feed columns with the ticker and the prices normalised; bar time still raw."""
     return feed.select(
         normalize_ticker(F.col("ticker")).alias("ticker"),
         "bar_time",
@@ -53,15 +53,26 @@ def _normalized_feed(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         "seq",
         "batch_id",
         *extra,
-    ).repartition("ticker")
+    )
 
 
-def valid_feed_rows(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Feed rows with a readable bar time, ticker and prices normalised.
+def collapse_copies(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per normalised ticker and raw bar time: the smallest ``seq``.
 
-    The rows come hashed on ticker, which also clusters every ``(ticker, ts)``.
+    This aggregation is partial: every task first reduces its own rows, so
+    repeated deliveries of one record (however many) leave a task as one row,
+    and the exchange after it hashes on ``(ticker, bar_time)``, which spreads
+    even a hot ticker. The bar time is parsed only after this exchange.
     """
-    rows = _normalized_feed(feed, extra).withColumn("ts", parse_bar_time(F.col("bar_time")))
+    rows = _normalized(feed, extra)
+    payload = F.struct(*[c for c in rows.columns if c not in ("ticker", "bar_time")])
+    reduced = rows.groupBy("ticker", "bar_time").agg(F.min_by(payload, F.col("seq")).alias("_r"))
+    return reduced.select("ticker", "bar_time", "_r.*")
+
+
+def valid_feed_rows(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Distinct deliveries with a readable bar time, ticker and prices normalised."""
+    rows = collapse_copies(feed, extra).withColumn("ts", parse_bar_time(F.col("bar_time")))
     return rows.where(F.col("ts").isNotNull()).select(
         "ticker", "ts", *PRICE_COLUMNS, "volume", "dividends", "stock_splits",
         "exchange_code", "seq", "batch_id", *extra,
@@ -89,20 +100,14 @@ def clean_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ``extra`` names feed columns to carry along (``received_at`` for the
     latency report). Running the job on its own output changes nothing.
 
-    The feed is hashed on the normalised ticker first and the bar time is
-    parsed after the exchange, so parsing runs in every reducer in parallel
-    however the landed files are laid out; the same exchange then serves the
-    deduplication window and every indicator window downstream. Rows with an
-    unreadable time sort first within their ticker and are dropped after the
-    window.
+    Copies are collapsed first (``collapse_copies``). The distinct deliveries
+    left are bounded by trading days per ticker, so they are then hashed on
+    ticker: one window ordered by ``(ts, seq)`` keeps the first delivery of
+    each instant (a bar re-sent under the other time form has the same
+    ``ts``), and every indicator window downstream reuses that partitioning
+    and sort.
     """
-    parsed = _normalized_feed(feed, extra).withColumn("ts", parse_bar_time(F.col("bar_time")))
-    w = Window.partitionBy("ticker").orderBy("ts", "seq")
-    prev_ts = F.lag("ts").over(w)
-    kept = parsed.withColumn("_starts_bar", prev_ts.isNull() | (prev_ts != F.col("ts"))).where(
-        F.col("ts").isNotNull() & F.col("_starts_bar")
-    )
-    return kept.select(*CLEAN_BAR_COLUMNS, *extra)
+    return first_arrivals(valid_feed_rows(feed, extra)).select(*CLEAN_BAR_COLUMNS, *extra)
 
 
 def quarantine_bar_rows(feed: DataFrame) -> DataFrame:
@@ -119,23 +124,24 @@ def quarantine_bar_rows(feed: DataFrame) -> DataFrame:
 
 def normalize_timestamps(feed: DataFrame) -> DataFrame:
     """Each valid delivery's raw bar time and its UTC instant, once per ``seq``."""
-    rows = feed.select("seq", "bar_time").repartition("seq")
-    parsed = rows.withColumn("ts", parse_bar_time(F.col("bar_time"))).where(F.col("ts").isNotNull())
-    return parsed.dropDuplicates(["seq"])
+    records = feed.select("seq", "bar_time").dropDuplicates(["seq"])
+    parsed = records.withColumn("ts", parse_bar_time(F.col("bar_time")))
+    return parsed.where(F.col("ts").isNotNull())
 
 
 def duplicate_bar_conflicts(feed: DataFrame) -> DataFrame:
     """Bars delivered under two or more ``seq``: copies, kept seq, disagreement.
 
-    Rows are first reduced to one per ``seq`` (exact repeats collapse), then
-    grouped by bar. Both aggregations cluster on ``(ticker, ts)``, so one
-    exchange (the ticker hash of ``valid_feed_rows``) serves them. Two copies disagree when the smallest and largest
-    value tuples differ; tuple comparison treats two nulls as equal.
+    Repeats of one ``seq`` collapse in a partial aggregation before any
+    shuffle; the distinct records left are grouped by bar. Two records
+    disagree when the smallest and largest value tuples differ; tuple
+    comparison treats two nulls as equal.
     """
+    rows = _normalized(feed)
     values = F.struct(*[F.col(c) for c in (*PRICE_COLUMNS, "volume")])
-    rows = valid_feed_rows(feed)
-    per_seq = rows.groupBy("ticker", "ts", "seq").agg(F.first(values).alias("v"))
-    grouped = per_seq.groupBy("ticker", "ts").agg(
+    records = rows.groupBy("ticker", "bar_time", "seq").agg(F.first(values).alias("v"))
+    parsed = records.withColumn("ts", parse_bar_time(F.col("bar_time"))).where(F.col("ts").isNotNull())
+    grouped = parsed.groupBy("ticker", "ts").agg(
         F.count("*").alias("copies"),
         F.min("seq").alias("kept_seq"),
         F.min("v").alias("_lo"),

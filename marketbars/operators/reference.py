@@ -112,26 +112,26 @@ def batch_reconciliation(feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per fetch run: rows landed, distinct records, quarantined, superseded, complete.
 
     A record (one ``seq``) is superseded when it is valid but another record
-    of the same bar has a smaller ``seq``. Rows are hashed on the normalised
-    ticker, the bar time is parsed after that exchange, and the smallest
-    ``seq`` of each bar comes from a window on the same partitioning.
+    of the same bar has a smaller ``seq``.
+
+    Repeats of one record collapse in a partial aggregation by
+    ``(batch_id, seq)`` before any shuffle; bar times are parsed after that
+    exchange, and the smallest ``seq`` of each bar comes from a window keyed
+    by ``(ticker, ts)``, which is bounded by the deliveries of one bar.
     """
-    rows = feed.select(
-        "seq", "batch_id", "bar_time", normalize_ticker(F.col("ticker")).alias("_t")
-    ).repartition("_t")
-    parsed = rows.withColumn("ts", parse_bar_time(F.col("bar_time")))
+    records = feed.groupBy("batch_id", "seq").agg(
+        F.count("*").alias("_copies"),
+        F.first(normalize_ticker(F.col("ticker"))).alias("_t"),
+        F.first("bar_time").alias("bar_time"),
+    )
+    parsed = records.withColumn("ts", parse_bar_time(F.col("bar_time")))
     first_seq = F.min("seq").over(Window.partitionBy("_t", "ts"))
-    flagged = parsed.select(
-        "seq",
+    per_record = parsed.select(
         "batch_id",
+        "_copies",
         F.col("ts").isNull().alias("_bad"),
         (F.col("ts").isNotNull() & (F.col("seq") > first_seq)).alias("_superseded"),
     )
-    per_record = flagged.groupBy("batch_id", "seq").agg(
-        F.count("*").alias("_copies"),
-        F.max("_bad").alias("_bad"),
-        F.max("_superseded").alias("_superseded"),
-    )
     per_batch = per_record.groupBy("batch_id").agg(
         F.sum("_copies").alias("rows_landed"),
         F.count("*").alias("distinct_records"),
