@@ -156,6 +156,16 @@ def duplicate_bar_conflicts(feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_bar_date(feed: DataFrame):
+    """UTC date of the latest valid bar time, straight from the feed.
+
+    The latest instant is the same before and after deduplication, so this is
+    one partial aggregate over the scan, with no exchange.
+    """
+    row = with_bar_instant(feed).agg(F.to_date(F.max("ts")).alias("d")).first()
+    return row.d if row else None
+
+
 def late_bars(feed: DataFrame, hours: int = 48) -> DataFrame:
     """Clean bars whose kept delivery landed more than ``hours`` after the bar."""
     bars = clean_bars(feed, extra=("received_at",))

@@ -338,6 +338,8 @@ SELECT * FROM bars WHERE ticker IN (
 def lookback_bars(
     spark: SparkSession, folder: str, period: str = "6mo", as_of: dt.date | None = None
 ) -> DataFrame:
+    if as_of is None:
+        as_of = cleaning.latest_bar_date(read_bar_feed(spark, folder))
     return selection.lookback_bars(clean(spark, folder), period, as_of)
 
 
@@ -358,7 +360,7 @@ def period_performance(spark: SparkSession, folder: str, as_of: dt.date | None =
     """
     bars = clean(spark, folder)
     if as_of is None:
-        as_of = selection.default_as_of(bars)
+        as_of = cleaning.latest_bar_date(read_bar_feed(spark, folder))
     if as_of is None:
         tagged = bars.withColumn("period", F.lit(None).cast("string")).where(F.lit(False))
     else:
