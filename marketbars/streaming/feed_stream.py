@@ -110,7 +110,7 @@ class DerivedTable:
         schema: T.StructType,
         derive: Callable[[DataFrame], DataFrame],
     ):
-        self.table = SnapshotTable(spark, os.path.join(root, name), schema, "bucket")
+        self.table = SnapshotTable(spark, os.path.join(root, name), schema, "bucket", spread_col="ticker")
         self.derive = derive
 
     def refresh(self, store: CleanBarStore, touched_tickers: DataFrame, epoch: int) -> None:
@@ -190,7 +190,7 @@ def stream_batch_reconciliation(spark, landing, root, checkpoint):
     Each micro-batch's records replace the partition of that batch id, so a
     replayed micro-batch does not count its rows twice.
     """
-    raw = SnapshotTable(spark, os.path.join(root, "landed"), RAW_SCHEMA, "epoch_id")
+    raw = SnapshotTable(spark, os.path.join(root, "landed"), RAW_SCHEMA, "epoch_id", spread_col="seq")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         raw.replace(batch.withColumn("epoch_id", F.lit(str(epoch))), [str(epoch)], epoch=epoch)

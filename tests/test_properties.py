@@ -46,3 +46,22 @@ def test_blocked_correlation_is_independent_of_block_size(spark, sf001):
     def rounded(df):
         return sorted((r.ticker_a, r.ticker_b, r.overlap, round(r.correlation, 9)) for r in df.collect())
     assert rounded(one) == rounded(many)
+
+
+def test_correlation_matrix_is_the_pivot_of_pairs(spark, sf001):
+    tickers = jobs.chosen_tickers(spark, sf001)
+    matrix = jobs.correlation_matrix(spark, sf001)
+    assert matrix.columns == ["ticker", *tickers]
+    rows = matrix.collect()
+    assert [r.ticker for r in rows] == tickers
+    pairs = {(r.ticker_a, r.ticker_b): r.correlation for r in jobs.return_correlation(spark, sf001).collect()}
+    for r in rows:
+        for t in tickers:
+            assert r[t] == pairs[(r.ticker, t)]
+
+
+def test_wide_prices_follow_list_order(spark, sf001):
+    tickers = jobs.chosen_tickers(spark, sf001)
+    wide = jobs.combined_prices_wide(spark, sf001)
+    assert wide.columns == ["ts", *tickers]
+    assert wide.count() == jobs.combined_prices(spark, sf001).select("ts").distinct().count()
