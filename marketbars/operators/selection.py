@@ -79,6 +79,11 @@ def period_start(as_of: dt.date, period: str) -> dt.date:
     return dt.date(year, month, min(as_of.day, last_day))
 
 
+def _wall_clock(value: dt.datetime) -> F.Column:
+    """A ``timestamp_ntz`` literal, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def lookback_bars(
     bars: DataFrame, period: str = DEFAULT_PERIOD, as_of: dt.date | None = None
 ) -> DataFrame:
@@ -90,7 +95,7 @@ def lookback_bars(
     start = period_start(as_of, period)
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    return bars.where((F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz")))
+    return bars.where((F.col("ts") >= _wall_clock(lo)) & (F.col("ts") < _wall_clock(hi)))
 
 
 def periods_of_bar(as_of: dt.date) -> F.Column:
@@ -99,6 +104,6 @@ def periods_of_bar(as_of: dt.date) -> F.Column:
     labels = []
     for name in PERIOD_MONTHS:
         lo = dt.datetime.combine(period_start(as_of, name), dt.time())
-        inside = (F.col("ts") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ts") < F.lit(hi).cast("timestamp_ntz"))
+        inside = (F.col("ts") >= _wall_clock(lo)) & (F.col("ts") < _wall_clock(hi))
         labels.append(F.when(inside, F.lit(name)))
     return F.filter(F.array(*labels), lambda x: x.isNotNull())

@@ -284,3 +284,19 @@ def test_empty_input_keeps_schemas(spark):
     assert enriched.count() == 0 and "rsi_14" in enriched.columns
     assert summary.performance_summary(enriched).count() == 0
     assert signals.top_movers(enriched).count() == 0
+
+
+def test_lookback_ignores_session_time_zone(spark):
+    from marketbars.operators import selection
+
+    times = [dt.datetime(2024, 6, 24, 23), dt.datetime(2024, 6, 25, 0), dt.datetime(2024, 7, 25, 23),
+             dt.datetime(2024, 7, 26, 0)]
+    rows = bars(spark, "A", [1.0] * 4, ts=times)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = sorted(r.ts for r in selection.lookback_bars(rows, "1mo", dt.date(2024, 7, 25)).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tokyo == times[1:3]
+    assert selection.period_start(dt.date(2024, 3, 31), "1mo") == dt.date(2024, 2, 29)
