@@ -27,7 +27,7 @@ from marketbars.operators import (
     sketches,
     summary,
 )
-from marketbars.operators.cleaning import CLEAN_BARS_SQL, CLEAN_BARS_WITH_RECEIPT_SQL
+from marketbars.operators.cleaning import CLEAN_BARS_SQL
 from marketbars.operators.indicators import ENRICH_TEMPLATE_SQL
 from marketbars.operators.summary import PERFORMANCE_SUMMARY_SQL
 from marketbars.plans import bar_store, daily_etl

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from marketbars.operators import indicators, summary as summaries
 from marketbars.plans import bar_store, daily_etl, jobs
 from marketbars.sources import exports
+from marketbars.sources.tables import read_bar_feed, read_fetch_runs
 from tests.helpers import spark_rows
 
 
@@ -15,10 +17,10 @@ def test_daily_run_round_trip(spark, sf001, scratch):
     label = daily_etl.latest_completed_run(spark, out_dir)
     base = exports.run_dir(out_dir, label)
     bars = jobs.lookback_bars(spark, sf001)
-    enriched = jobs.indicators.enrich_bars(bars)
+    enriched = indicators.enrich_bars(bars)
     assert spark_rows(exports.read_enriched_csv(spark, os.path.join(base, "enriched"))) == spark_rows(enriched)
     summary = exports.read_csv(spark, os.path.join(base, "performance_summary"), exports.SUMMARY_SCHEMA)
-    assert spark_rows(summary) == spark_rows(jobs.summary.performance_summary(enriched))
+    assert spark_rows(summary) == spark_rows(summaries.performance_summary(enriched))
     best = summary.orderBy(summary.cumulative_return_percent.desc_nulls_last(), "ticker").first()
     assert report.top_performer == best.ticker
     assert report.tickers_processed == sorted(r.ticker for r in summary.collect())
@@ -48,7 +50,7 @@ def test_failed_run_keeps_earlier_outputs(spark, sf001, scratch):
 
 def test_incremental_upsert_resumes(spark, sf001, scratch):
     root = os.path.join(scratch, "store")
-    runs = [r.run_id for r in jobs.read_fetch_runs(spark, sf001).orderBy("run_id").collect()]
+    runs = [r.run_id for r in read_fetch_runs(spark, sf001).orderBy("run_id").collect()]
     bar_store.incremental_bar_upsert(spark, sf001, root, upto_run_id=runs[3])
     bar_store.incremental_bar_upsert(spark, sf001, root, upto_run_id=runs[10], batches_per_commit=3)
     # A second call with nothing new changes nothing.
@@ -59,7 +61,7 @@ def test_incremental_upsert_resumes(spark, sf001, scratch):
 
 def test_replayed_batch_is_harmless(spark, sf001, scratch):
     store = bar_store.CleanBarStore(spark, os.path.join(scratch, "store"))
-    feed = jobs.read_bar_feed(spark, sf001)
+    feed = read_bar_feed(spark, sf001)
     store.upsert(feed.where("batch_id <= 10"), run_id=10)
     store.upsert(feed.where("batch_id <= 10"), run_id=10)
     store.upsert(feed.where("batch_id > 10"), run_id=99)
