@@ -33,6 +33,9 @@ from marketbars.sources.tables import BAR_FEED_SCHEMA, read_fetch_runs
 
 TICKER_BUCKETS = 16
 
+# Largest set of tickers a refresh names in its scan filter.
+MAX_LISTED_TICKERS = 10_000
+
 QUALITY_SCHEMA = T.StructType(
     [T.StructField("ticker", T.StringType())]
     + [T.StructField(f"null_{c}", T.LongType()) for c in quality.VALUE_COLUMNS]
@@ -114,14 +117,30 @@ class DerivedTable:
         self.derive = derive
 
     def refresh(self, store: CleanBarStore, touched_tickers: DataFrame, epoch: int) -> None:
+        """Recompute the touched tickers and commit the buckets they fall in.
+
+        With a bounded set of touched tickers, only their bars are read (the
+        ticker filter reaches the Parquet scan, whose files are sorted by
+        ticker) and the other tickers of each touched bucket are carried over
+        from the bucket's current content. Otherwise whole buckets are
+        recomputed. Both give the same table, since every derived row depends
+        on its own ticker's bars only.
+        """
+        listed = touched_tickers.select("ticker").distinct().limit(MAX_LISTED_TICKERS + 1).collect()
+        names = sorted(r.ticker for r in listed)
+        if not names:
+            return
         buckets = sorted(
-            r.bucket for r in touched_tickers.select(ticker_bucket(F.col("ticker")).alias("bucket")).distinct().collect()
+            r.bucket
+            for r in touched_tickers.select(ticker_bucket(F.col("ticker")).alias("bucket")).distinct().collect()
         )
-        if not buckets:
-            return
-        bars = store.read().where(ticker_bucket(F.col("ticker")).isin(buckets))
-        content = self.derive(bars).withColumn("bucket", ticker_bucket(F.col("ticker")))
-        self.table.replace(content, buckets, epoch=epoch)
+        if len(names) <= MAX_LISTED_TICKERS:
+            fresh = self.derive(store.read().where(F.col("ticker").isin(names)))
+            carried = self.table.read(buckets).where(~F.col("ticker").isin(names))
+            content = fresh.unionByName(carried.select(*fresh.columns))
+        else:
+            content = self.derive(store.read().where(ticker_bucket(F.col("ticker")).isin(buckets)))
+        self.table.replace(content.withColumn("bucket", ticker_bucket(F.col("ticker"))), buckets, epoch=epoch)
 
     def read(self) -> DataFrame:
         return self.table.read()
