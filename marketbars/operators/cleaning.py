@@ -7,12 +7,12 @@ row per ``(ticker, ts)``; rows whose bar time cannot be read go to
 ``quarantine_bar_rows`` instead.
 
 Any record may be repeated any number of times, so copies are collapsed
-first, in a partial aggregation keyed by ticker and raw bar time: each task
-reduces its own copies before the exchange, which hashes on that pair and so
-spreads even a hot ticker. Bar times are parsed after that exchange, in
-parallel. What is left is bounded by trading days per ticker, and a window
-hashed on ticker and ordered by ``(ts, seq)`` keeps the first delivery of
-each instant; it sorts on ``(ticker, ts, seq)``, exactly the distribution and
+first, in a partial aggregation keyed by the record (its ``seq`` and text
+columns): each task reduces its own copies before the exchange, which hashes
+on a per-record key and so cannot skew. Bar times are parsed after that
+exchange, in parallel. What is left is bounded by the deliveries of each
+bar, and a window hashed on ticker and ordered by ``(ts, seq)`` keeps the
+first delivery of each instant; it sorts on ``(ticker, ts, seq)``, exactly the distribution and
 order the indicator windows need next, so the indicators add no exchange.
 """
 
@@ -57,17 +57,20 @@ def _normalized(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
 
 def collapse_copies(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per normalised ticker and raw bar time: the smallest ``seq``.
-
-    This aggregation is partial: every task first reduces its own rows, so
-    repeated deliveries of one record (however many) leave a task as one row,
-    and the exchange after it hashes on ``(ticker, bar_time)``, which spreads
-    even a hot ticker. The bar time is parsed only after this exchange.
+    """One row per record: repeated deliveries of one ``seq`` collapse to one.
+
+    Copies of a record are identical in every column, so grouping by the
+    record's ``seq`` with its text columns and taking the first of the others
+    merges them exactly. The aggregation is partial and hash-based: every task
+    first reduces its own rows, so a record delivered any number of times
+    leaves a task as one row, and the exchange after it hashes on a key that
+    is unique per record, which cannot skew. Bar times are parsed after it.
     """
     rows = _normalized(feed, extra)
-    payload = F.struct(*[c for c in rows.columns if c not in ("ticker", "bar_time")])
-    reduced = rows.groupBy("ticker", "bar_time").agg(F.min_by(payload, F.col("seq")).alias("_r"))
-    return reduced.select("ticker", "bar_time", "_r.*")
+    keys = ["seq", "ticker", "bar_time", "exchange_code"]
+    others = [c for c in rows.columns if c not in keys]
+    reduced = rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others])
+    return reduced.select(*rows.columns)
 
 
 def valid_feed_rows(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -100,9 +103,9 @@ def clean_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ``extra`` names feed columns to carry along (``received_at`` for the
     latency report). Running the job on its own output changes nothing.
 
-    Copies are collapsed first (``collapse_copies``). The distinct deliveries
-    left are bounded by trading days per ticker, so they are then hashed on
-    ticker: one window ordered by ``(ts, seq)`` keeps the first delivery of
+    Copies are collapsed first (``collapse_copies``). The distinct records
+    left are bounded by the deliveries of each trading day, so they are then
+    hashed on ticker: one window ordered by ``(ts, seq)`` keeps the first delivery of
     each instant (a bar re-sent under the other time form has the same
     ``ts``), and every indicator window downstream reuses that partitioning
     and sort.
@@ -137,10 +140,14 @@ def duplicate_bar_conflicts(feed: DataFrame) -> DataFrame:
     disagree when the smallest and largest value tuples differ; tuple
     comparison treats two nulls as equal.
     """
+    value_columns = (*PRICE_COLUMNS, "volume")
     rows = _normalized(feed)
-    values = F.struct(*[F.col(c) for c in (*PRICE_COLUMNS, "volume")])
-    records = rows.groupBy("ticker", "bar_time", "seq").agg(F.first(values).alias("v"))
-    parsed = records.withColumn("ts", parse_bar_time(F.col("bar_time"))).where(F.col("ts").isNotNull())
+    records = rows.groupBy("seq", "ticker", "bar_time").agg(*[F.first(c).alias(c) for c in value_columns])
+    parsed = (
+        records.withColumn("ts", parse_bar_time(F.col("bar_time")))
+        .where(F.col("ts").isNotNull())
+        .withColumn("v", F.struct(*[F.col(c) for c in value_columns]))
+    )
     grouped = parsed.groupBy("ticker", "ts").agg(
         F.count("*").alias("copies"),
         F.min("seq").alias("kept_seq"),

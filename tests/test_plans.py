@@ -20,13 +20,11 @@ def _exchanges(plan: str) -> list[str]:
 def test_enrich_plan(spark, sf001):
     plan = _plan(jobs.enrich_bars(spark, sf001))
     hashes = [e for e in _exchanges(plan) if e.startswith("hash")]
-    # Copies collapse on (ticker, bar_time); the windows share one ticker exchange.
+    # Copies collapse per record; the windows share one ticker exchange.
     assert len(hashes) == 2
-    assert re.match(r"hashpartitioning\(ticker#\d+, bar_time#\d+", hashes[1]) or re.match(
-        r"hashpartitioning\(ticker#\d+, bar_time#\d+", hashes[0]
-    )
+    assert any(re.match(r"hashpartitioning\(seq#\d+L?, ticker#\d+, bar_time#\d+", h) for h in hashes)
     assert any(re.match(r"hashpartitioning\(ticker#\d+, \d+\)", h) for h in hashes)
-    assert "partial_min_by" in plan
+    assert "partial_first" in plan
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
@@ -58,7 +56,8 @@ def test_hot_copies_collapse_before_the_shuffle(spark):
     collapsed = cleaning.collapse_copies(df)
     plan = _plan(collapsed)
     first_exchange = plan.index("Exchange hashpartitioning")
-    assert plan.index("partial_min_by") > first_exchange  # printed top-down: partial sits below
+    assert plan.index("partial_first") > first_exchange  # printed top-down: partial sits below
+    assert "HashAggregate" in plan
     assert collapsed.count() == 6
     clean = cleaning.clean_bars(df).collect()
     assert len(clean) == 6 and {r.seq for r in clean} == {7, 100, 101, 102, 103, 104}
