@@ -1,4 +1,4 @@
-"""Reports that match bars against the reference tables around them.
+"""Reports that match bars against the lookup tables around them (listings, venues, watchlists, fetch runs).
 
 Watchlists, listings, venues and fetch runs are small next to the bars.
 Each report first reduces the bars to one row per key with a partial

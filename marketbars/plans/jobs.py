@@ -1,7 +1,7 @@
 """Batch jobs over a folder of landed tables, one function per report.
 
 Every job takes ``(spark, folder)``: ``folder`` holds ``bar_feed.parquet`` and
-the small reference tables. Jobs return lazy DataFrames; nothing is
+the small lookup tables. Jobs return lazy DataFrames; nothing is
 collected except bounded configuration (a watchlist's tickers, one as-of
 date). Each job has a DuckDB statement of the same result next to it
 (``*_SQL``), over the same tables registered as views, used as an
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators import (
+    catalog,
     cleaning,
     clusters,
     cross_section,
     indicators,
     quality,
-    reference,
     selection,
     signals,
     sketches,
@@ -572,10 +572,10 @@ def approx_distinct_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_tickers(clean(spark, folder))
 
 
-# -- reference tables ----------------------------------------------------------
+# -- lookup tables --------------------------------------------------------------
 
 def ingest_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reference.ingest_status(clean(spark, folder), read_watchlists(spark, folder))
+    return catalog.ingest_status(clean(spark, folder), read_watchlists(spark, folder))
 
 
 INGEST_STATUS_SQL = f"""
@@ -588,7 +588,7 @@ LEFT JOIN cov USING (ticker)
 
 
 def listing_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return reference.listing_mismatches(clean(spark, folder), read_listings(spark, folder))
+    return catalog.listing_mismatches(clean(spark, folder), read_listings(spark, folder))
 
 
 LISTING_MISMATCHES_SQL = f"""
@@ -602,7 +602,7 @@ WHERE ticker NOT IN (SELECT ticker FROM traded)
 
 
 def venue_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reference.venue_coverage(clean(spark, folder), read_exchanges(spark, folder))
+    return catalog.venue_coverage(clean(spark, folder), read_exchanges(spark, folder))
 
 
 VENUE_COVERAGE_SQL = f"""
@@ -616,7 +616,7 @@ FROM exchanges x LEFT JOIN v USING (exchange_code)
 
 
 def sector_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reference.sector_performance(summarized(spark, folder), read_listings(spark, folder))
+    return catalog.sector_performance(summarized(spark, folder), read_listings(spark, folder))
 
 
 SECTOR_PERFORMANCE_SQL = (
@@ -634,7 +634,7 @@ GROUP BY l.sector
 
 
 def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return reference.watchlist_performance(summarized(spark, folder), read_watchlists(spark, folder))
+    return catalog.watchlist_performance(summarized(spark, folder), read_watchlists(spark, folder))
 
 
 WATCHLIST_PERFORMANCE_SQL = (
@@ -656,7 +656,7 @@ GROUP BY e.list_name
 
 
 def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return reference.batch_reconciliation(read_bar_feed(spark, folder), read_fetch_runs(spark, folder))
+    return catalog.batch_reconciliation(read_bar_feed(spark, folder), read_fetch_runs(spark, folder))
 
 
 BATCH_RECONCILIATION_SQL = f"""

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the landed feed and its reference tables.
+"""Declared schemas and readers for the landed feed and its lookup tables.
 
 Every table is read with an explicit schema: no inference pass over the data,
 a stable result type, and column pruning and filter pushdown reach the

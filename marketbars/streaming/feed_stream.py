@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.operators import indicators, quality, reference, signals, summary
+from marketbars.operators import catalog, indicators, quality, signals, summary
 from marketbars.operators.cleaning import normalize_ticker
 from marketbars.plans.bar_store import CleanBarStore
 from marketbars.plans.snapshot import SnapshotTable
@@ -218,7 +218,7 @@ def stream_batch_reconciliation(spark, landing, root, checkpoint):
 
 
 def reconciliation_of(raw: SnapshotTable, spark: SparkSession, folder: str) -> DataFrame:
-    return reference.batch_reconciliation(raw.read(), read_fetch_runs(spark, folder))
+    return catalog.batch_reconciliation(raw.read(), read_fetch_runs(spark, folder))
 
 
 def stream_monthly_returns_watermarked(
