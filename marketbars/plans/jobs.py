@@ -352,22 +352,10 @@ WHERE CAST(ts AS DATE) BETWEEN CAST(a.as_of - INTERVAL 6 MONTH AS DATE) AND a.as
 
 
 def period_performance(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
-    """The summary recomputed for each look-back period ending at ``as_of``.
-
-    Each bar is tagged with every period that holds it (at most five), and the
-    indicator windows are keyed by ``(period, ticker)``: all five periods are
-    computed in one pass with one exchange instead of five jobs.
-    """
-    bars = clean(spark, folder)
+    """The summary recomputed for each look-back period ending at ``as_of``."""
     if as_of is None:
         as_of = cleaning.latest_bar_date(read_bar_feed(spark, folder))
-    if as_of is None:
-        tagged = bars.withColumn("period", F.lit(None).cast("string")).where(F.lit(False))
-    else:
-        tagged = bars.withColumn("period", F.explode(selection.periods_of_bar(as_of)))
-    keys = ("period", "ticker")
-    rich = indicators.enrich_bars(tagged, keys=keys)
-    return summary.summary_table(rich, keys)
+    return summary.period_performance(clean(spark, folder), as_of)
 
 
 PERIOD_PERFORMANCE_SQL = f"""

@@ -300,3 +300,20 @@ def test_lookback_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tokyo == times[1:3]
     assert selection.period_start(dt.date(2024, 3, 31), "1mo") == dt.date(2024, 2, 29)
+
+
+def test_periods_restart_their_indicators(spark):
+    start = dt.datetime(2022, 1, 3, 5)
+    closes = [100.0 + i for i in range(800)]
+    rows = bars(spark, "A", closes, start=start)
+    as_of = (start + dt.timedelta(days=799)).date()
+    out = {r.period: r for r in summary.period_performance(rows, as_of).collect()}
+    assert set(out) == {"1mo", "3mo", "6mo", "1y", "2y"}
+    one = out["1mo"]
+    first_kept = 100.0 + 799 - one.trading_days + 1
+    assert one.start_price == first_kept
+    assert one.cumulative_return_percent == round((closes[-1] / first_kept - 1) * 100, 2)
+    # 30 kept bars give 29 returns: the 30-return volatility restarts, so it is null.
+    assert one.trading_days == 30 and one.volatility_30d_percent is None
+    assert out["3mo"].volatility_30d_percent is not None
+    assert out["2y"].trading_days > out["1y"].trading_days > out["6mo"].trading_days
