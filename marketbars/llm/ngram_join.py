@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.components import connected_components
@@ -18,6 +19,8 @@ NGRAM_WORDS = 5
 MIN_SIMILARITY = 0.8
 TARGET_RECALL = 0.999
 MAX_HASHES = 256
+# Hash functions behind a text's sketch; the bands use the first of them.
+SKETCH_HASHES = 512
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -38,23 +41,48 @@ def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES)
     return best
 
 
-def _band_keys(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """Band keys of every text that has n-grams, one row each."""
+def _minima(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The smallest value of each hash function over each text's n-grams, for texts that have any."""
     draw = np.random.default_rng(20_240_101)
-    factors = draw.integers(0, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = draw.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
+    factors = draw.integers(0, 1 << 31, SKETCH_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = draw.integers(0, 1 << 32, SKETCH_HASHES, dtype=np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     starts = bounds[:-1][np.diff(bounds) > 0]
-    keys = np.zeros((len(starts), bands), np.uint64)
-    for band in range(bands):
-        key = np.full(len(starts), band + 1, np.uint64)
-        for row in range(band * rows, (band + 1) * rows):
-            smallest = np.minimum.reduceat(short * factors[row] + offsets[row], starts)
-            key = mix(key * np.uint64(31) + smallest.astype(np.uint64))
-        keys[:, band] = key
+    return np.stack([np.minimum.reduceat(short * f + o, starts) for f, o in zip(factors, offsets)], axis=1)
+
+
+def _band_keys(minima: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One hash per text and band."""
+    keys = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(minima), 1))
+    for row in range(rows):
+        keys = mix(keys * np.uint64(31) + minima[:, row : bands * rows : rows].astype(np.uint64))
     return keys
 
 
+def _sketches(minima: np.ndarray) -> np.ndarray:
+    """Two bits of every minimum, 32 of them in a 64-bit word."""
+    pairs = (minima & np.uint32(3)).astype(np.uint64).reshape(len(minima), -1, 32)
+    return np.bitwise_or.reduce(pairs << np.arange(0, 64, 2, dtype=np.uint64), axis=2)
+
+
+def _differences(sketch: str, other: str) -> Column:
+    """In how many minima two sketches differ."""
+    either = F.zip_with(sketch, other, lambda a, b: a.bitwiseXOR(b))
+    odd_bits = F.lit(0x5555_5555_5555_5555)
+    return F.aggregate(
+        either,
+        F.lit(0),
+        lambda total, x: total + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(odd_bits)),
+    )
+
+
+def _most_differences(similarity: float, recall: float) -> int:
+    """Differences that a pair of this similarity stays within, with this recall."""
+    chance = (1 - similarity) * 3 / 4
+    spread = math.sqrt(SKETCH_HASHES * chance * (1 - chance))
+    return math.ceil(SKETCH_HASHES * chance + NormalDist().inv_cdf(recall) * spread)
+
+
 def _gram_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per slice of texts, the distinct n-gram hashes of each text in ascending order, and their bounds."""
     for part in text_slices(texts):
@@ -69,8 +97,14 @@ def _gram_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndar
         yield grams[new], np.searchsorted(owner[new], np.arange(len(part) + 1))
 
 
+def _lists(full: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """A list column: the next row of ``values`` where ``full`` is true, else an empty list."""
+    ends = np.concatenate(([0], np.cumsum(full * values.shape[1]))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
+
+
 def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
-    """Per document (``id``, ``text``): number of n-grams, a hash of their set, and the band keys."""
+    """Per document (``id``, ``text``): number of n-grams, a hash of their set, band keys and sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,24 +113,24 @@ def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
                 counts = np.diff(bounds)
                 full = counts > 0
                 whole = np.zeros(len(counts), np.uint64)
-                keys = np.zeros((int(full.sum()), bands), np.uint64)
+                minima = np.zeros((0, SKETCH_HASHES), np.uint32)
                 if full.any():
                     whole[full] = np.add.reduceat(mix(grams), bounds[:-1][full])
-                    keys = _band_keys(grams, bounds, bands, rows)
-                ends = np.concatenate(([0], np.cumsum(full * bands))).astype(np.int32)
+                    minima = _minima(grams, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").slice(first, len(counts)),
                         pa.array(counts.astype(np.int64)),
                         pa.array(mix(whole).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64))),
+                        _lists(full, _band_keys(minima, bands, rows)),
+                        _lists(full, _sketches(minima)),
                     ],
-                    ["id", "n_grams", "set_hash", "bands"],
+                    ["id", "n_grams", "set_hash", "bands", "sketch"],
                 )
                 first += len(counts)
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sign, f"id {id_type}, n_grams bigint, set_hash bigint, bands array<bigint>")
+    return docs.mapInArrow(sign, f"id {id_type}, n_grams bigint, set_hash bigint, bands array<bigint>, sketch array<bigint>")
 
 
 def _with_grams(docs: DataFrame, size: int) -> DataFrame:
@@ -145,8 +179,9 @@ def near_duplicates(
     bucket of g near copies costs g comparisons. A pair left over, in one
     bucket but in no common group yet, is compared directly, unless the
     distances of the two to the smallest id differ by more than a link allows
-    (Jaccard distance obeys the triangle inequality). So every candidate pair
-    is verified, excluded by proof, or already in one group.
+    (Jaccard distance obeys the triangle inequality), or their sketches of 512
+    minima differ more than those of a linked pair do, with the same recall as
+    the bands.
 
     Words are split at ASCII white space and A-Z lower-cased. A text with
     fewer words than an n-gram is one n-gram. A null text counts as empty; a
@@ -160,7 +195,12 @@ def near_duplicates(
     sets = (
         signed.where("n_grams > 0")
         .groupBy("set_hash", "n_grams")
-        .agg(F.min("id").alias("text_id"), F.count("*").alias("n_copies"), F.first("bands").alias("bands"))
+        .agg(
+            F.min("id").alias("text_id"),
+            F.count("*").alias("n_copies"),
+            F.first("bands").alias("bands"),
+            F.first("sketch").alias("sketch"),
+        )
         .checkpoint()
     )
 
@@ -193,13 +233,15 @@ def near_duplicates(
             (F.col("text_id") == F.col("leader")).alias("leads"),
         )
     )
+    placed = placed.join(sets.select("text_id", "sketch"), "text_id")
     apart = placed.where("group <> leader_group").select(
-        "band", *(F.col(name).alias(f"{name}_2") for name in ("text_id", "n_grams", "near", "group"))
+        "band", *(F.col(name).alias(f"{name}_2") for name in ("text_id", "n_grams", "near", "group", "sketch"))
     )
     left_over = (
         placed.where("not leads")
         .join(apart, "band")
         .where("group <> group_2")
+        .where(_differences("sketch", "sketch_2") <= _most_differences(similarity, recall))
         .where(F.abs(F.col("near") - F.col("near_2")) <= 1 - similarity + 1e-9)
         .where(F.least("n_grams", "n_grams_2") >= similarity * F.greatest("n_grams", "n_grams_2") - 1e-9)
         .select(F.least("text_id", "text_id_2").alias("a"), F.greatest("text_id", "text_id_2").alias("b"))
@@ -212,7 +254,7 @@ def near_duplicates(
     counts = (
         links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
     )
-    sets = sets.drop("bands").join(groups, "text_id", "left").join(counts, "text_id", "left")
+    sets = sets.drop("bands", "sketch").join(groups, "text_id", "left").join(counts, "text_id", "left")
     text_id = F.coalesce("text_id", "id")
     return signed.select("id", "set_hash", "n_grams").join(sets, ["set_hash", "n_grams"], "left").select(
         F.col("id").alias(id_col),
