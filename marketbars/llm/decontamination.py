@@ -16,12 +16,15 @@ from marketbars.session import checkpoint_dir
 
 # Benchmark pieces are worked through in blocks of this many, which bounds what
 # travels to every task. A longer item is cut into pieces of PIECE_WORDS.
-BLOCK_PIECES = 1_000
+BLOCK_PIECES = 256
 PIECE_WORDS = 64
 
-# Dimensions of the latent space, and the least cosine of a candidate in it.
-RANK = 96
-MIN_COSINE = 0.4
+# Dimensions of the latent space, enough for every piece of a block to have its
+# own, and the least cosine of a candidate in it.
+RANK = 256
+MIN_COSINE = 0.3
+# Terms in more than this share of passages say little about any piece.
+COMMON_SHARE = 0.01
 # A passage enters the term matrix if its terms weigh at least this share of
 # what the lightest piece weighs.
 MIN_WEIGHT_SHARE = 0.5
@@ -93,6 +96,13 @@ def _common_in_order(piece: list[int], passage: list[int]) -> np.ndarray:
     return np.array([not row >> i & 1 for i in range(len(piece))])
 
 
+def _weights(counts: np.ndarray, passages: int, own: list[np.ndarray]) -> np.ndarray:
+    """How much rarer than common each term is; less is asked for where a piece has common words only."""
+    rarity = np.log((passages + 1) / (counts + 1))
+    common = min(-np.log(COMMON_SHARE), min(rarity[terms].max() for terms in own) / 2)
+    return np.maximum(rarity - common, 0).astype(np.float32)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
@@ -180,8 +190,13 @@ def _latent_space(passages: DataFrame, pieces: np.ndarray, weights: np.ndarray,
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(total[used].ravel()))
             yield pa.RecordBatch.from_arrays([pa.array(used), lists], ["term", "row"])
 
+        def add(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values("term", kind="stable")
+            terms, begins = np.unique(rows["term"], return_index=True)
+            return pd.DataFrame({"term": terms, "row": list(np.add.reduceat(np.stack(rows["row"]), begins))})
+
         parts = passages.select("terms").mapInArrow(multiply, "term bigint, row array<float>")
-        sums = parts.groupBy("term").agg(F.array(*(F.sum(F.col("row")[i]) for i in range(rank))).alias("row"))
+        sums = parts.groupBy(F.col("term") % 64).applyInPandas(add, "term bigint, row array<float>")
         product = pieces.T @ (pieces @ basis)
         for row in sums.toLocalIterator():
             product[row["term"]] += np.array(row["row"], np.float32)
@@ -244,8 +259,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     def search_block() -> DataFrame:
         terms = np.unique(np.concatenate([piece.words for piece in block]))
         counts, passages = _term_counts(docs, terms)
-        weights = np.log((passages + 1) / (counts + 1)).astype(np.float32)
         own = [np.unique(np.searchsorted(terms, piece.words)) for piece in block]
+        weights = _weights(counts, passages, own)
         least = MIN_WEIGHT_SHARE * min((weights[terms_] ** 2).sum() for terms_ in own)
         heavy = _heavy_passages(docs, terms, weights, least).checkpoint()
         own_terms = _tf_idf(own, weights)
