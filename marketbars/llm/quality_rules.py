@@ -112,16 +112,14 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _shares(rows: pd.DataFrame) -> np.ndarray:
-    """What the forest sees: shares that do not depend on a text's length."""
+    """What the forest sees: how thick symbols stand among a text's characters and its words.
+
+    Neither depends on the text's length. Repeats are left to the hard limits:
+    ordinary texts repeat a line now and then, which the forest would take for
+    the rarest trait of all.
+    """
     words, characters = rows["n_words"].clip(lower=1), rows["word_chars"].clip(lower=1)
-    return np.stack(
-        [
-            rows["n_symbols"] / characters,
-            rows["n_dup_lines"] / words,
-            rows["n_repeat_words"] / words,
-        ],
-        axis=1,
-    ).astype(np.float64)
+    return np.stack([rows["n_symbols"] / characters, rows["n_symbols"] / words], axis=1).astype(np.float64)
 
 
 def _usual_path(size: int) -> float:
@@ -180,7 +178,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     A document fails with under 20 words or with over 30 percent of its words
     in repeated runs. Of the others, an isolation forest rejects those whose
-    shares of symbols, repeated lines and repeated words are set apart early.
+    shares of symbols are set apart early.
     The score from which on it rejects is calibrated on all rated documents
     (``labels``: ``id_col`` and ``quality``, 1 for good). With no good or no
     poor rating it rejects none. Repeated rows are judged each.
