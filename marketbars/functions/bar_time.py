@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text shape: date, 'T', time, then 'Z' or a signed hh:mm offset.
-BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+BAR_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Largest offset accepted, in minutes (18 hours).
 MAX_OFFSET_MINUTES = 18 * 60
@@ -51,6 +51,18 @@ def parse_bar_time(text: Column) -> Column:
     return F.when(valid, F.timestamp_add("MINUTE", -signed, local))
 
 
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from one ``timestamp_ntz`` to another, whatever the session time zone.
+
+    The difference of two zone-free timestamps is an interval; its exact length
+    is its whole seconds plus the fraction of the last one.
+    """
+    apart = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    days, hours, minutes = (F.extract(F.lit(unit), apart).cast("bigint") for unit in ("DAY", "HOUR", "MINUTE"))
+    seconds = (F.extract(F.lit("SECOND"), apart) * 1_000_000).cast("bigint")
+    return ((days * 24 + hours) * 60 + minutes) * 60_000_000 + seconds
+
+
 def bar_time_reason(text: Column) -> Column:
     """Quarantine reason for an invalid bar time."""
     blank = text.isNull() | (F.trim(text) == "")

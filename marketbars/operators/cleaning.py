@@ -20,13 +20,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.functions.bar_time import bar_time_reason, parse_bar_time
+from marketbars.functions.bar_time import bar_time_reason, elapsed_micros, parse_bar_time
 from marketbars.functions.numeric import nan_to_null
 from marketbars.sources.tables import CLEAN_BAR_COLUMNS
 
+MICROS_PER_HOUR = 3_600_000_000
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
 
@@ -97,11 +98,14 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def clean_bars(feed: DataFrame, extra: Sequence[str] = (), only: Column | None = None) -> DataFrame:
     """One row per ``(ticker, ts)``: the first-arriving valid delivery.
 
     ``extra`` names feed columns to carry along (``received_at`` for the
-    latency report). Running the job on its own output changes nothing.
+    latency report). ``only`` is a condition on ``ticker`` and ``ts`` that
+    restricts the bars before the first arrivals are sought; both make up a
+    bar's key, so the result is the same as that of a later filter, without
+    sorting the bars it drops. Running the job on its own output changes nothing.
 
     Copies are collapsed first (``collapse_copies``). The distinct records
     left are bounded by the deliveries of each trading day, so they are then
@@ -110,7 +114,8 @@ def clean_bars(feed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ``ts``), and every indicator window downstream reuses that partitioning
     and sort.
     """
-    return first_arrivals(valid_feed_rows(feed, extra)).select(*CLEAN_BAR_COLUMNS, *extra)
+    rows = valid_feed_rows(feed, extra)
+    return first_arrivals(rows if only is None else rows.where(only)).select(*CLEAN_BAR_COLUMNS, *extra)
 
 
 def quarantine_bar_rows(feed: DataFrame) -> DataFrame:
@@ -183,7 +188,7 @@ def late_bars(feed: DataFrame, hours: int = 48) -> DataFrame:
         "seq",
         "batch_id",
         "received_at",
-        F.expr("timestampdiff(HOUR, ts, received_at)").alias("delay_hours"),
+        F.floor(elapsed_micros(F.col("ts"), F.col("received_at")) / MICROS_PER_HOUR).cast("long").alias("delay_hours"),
     )
 
 

@@ -3,9 +3,9 @@
 Components are found by label propagation: every ticker starts with its own
 name as label and repeatedly takes the smallest label among itself and its
 neighbours until no label changes. Each round is one join and one
-aggregation; the number of rounds is bounded by the longest chain of links.
-Lineage is cut every few rounds with a reliable checkpoint when the session
-names a shared checkpoint folder.
+aggregation; the longest chain of links bounds the number of rounds. The links
+and each round's labels are written to the shared checkpoint folder, so no
+round repeats the work of an earlier one.
 """
 
 from __future__ import annotations
@@ -13,51 +13,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+from marketbars.session import checkpoint_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint()
-    return df.cache()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` (either direction) -> ``node, component``.
 
     ``component`` is the smallest node name of the node's component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("component"))
-    for round_no in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("component")
-        )
+    checkpoint_dir(nodes.sparkSession)
+    both = edges.select("src", "dst").union(edges.select("dst", "src")).distinct().checkpoint()
+    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
+    while True:
+        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "component")
+        smallest = offered.groupBy("node").agg(F.min("component").alias("offered"))
         updated = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-        )
-        if round_no % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            updated = _cut(updated)
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.component") < F.col("l.component"))
-            .limit(1)
-            .count()
+            labels.join(smallest, "node", "left")
+            .select("node", F.least("component", "offered").alias("component"), (F.col("offered") < F.col("component")).alias("moved"))
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+        labels = updated.drop("moved")
+        if updated.where("moved").isEmpty():
+            return labels
 
 
 def correlation_clusters(pairs: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Tickers grouped by chains of pairs correlated at ``threshold`` or more."""
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.checkpoint()
     nodes = pairs.select(F.col("ticker_a").alias("node")).distinct()
     links = pairs.where(
         (F.col("ticker_a") != F.col("ticker_b")) & (F.col("correlation") >= threshold)

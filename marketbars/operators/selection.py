@@ -5,9 +5,11 @@ bars as a broadcast ``left_semi`` join, which never shuffles the bars. The
 broadcast is guarded: a list beyond ``MAX_BROADCAST_TICKERS`` entries is
 joined by the usual shuffle instead.
 
-The look-back filter compares ``ts`` with literal bounds, so Catalyst pushes
-it to the Parquet scan, and it runs before any indicator window, so warm-up
-nulls and the return base restart at each ticker's first kept bar.
+The look-back filter compares ``ts`` with literal bounds and runs before any
+indicator window, so warm-up nulls and the return base restart at each
+ticker's first kept bar. Over stored clean bars it reaches the Parquet scan;
+over the raw feed, ``clean_bars`` takes it as a condition and applies it before
+it looks for first arrivals.
 """
 
 from __future__ import annotations
@@ -84,26 +86,23 @@ def _wall_clock(value: dt.datetime) -> F.Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
+def in_period(as_of: dt.date, period: str) -> F.Column:
+    """Whether a bar's ``ts`` lies in the look-back period that ends at ``as_of``."""
+    start = dt.datetime.combine(period_start(as_of, period), dt.time())
+    end = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
+    return (F.col("ts") >= _wall_clock(start)) & (F.col("ts") < _wall_clock(end))
+
+
 def lookback_bars(
     bars: DataFrame, period: str = DEFAULT_PERIOD, as_of: dt.date | None = None
 ) -> DataFrame:
     """Clean bars with ``start <= date(ts) <= as_of``, both ends inclusive."""
     if as_of is None:
         as_of = default_as_of(bars)
-    if as_of is None:
-        return bars
-    start = period_start(as_of, period)
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    return bars.where((F.col("ts") >= _wall_clock(lo)) & (F.col("ts") < _wall_clock(hi)))
+    return bars if as_of is None else bars.where(in_period(as_of, period))
 
 
 def periods_of_bar(as_of: dt.date) -> F.Column:
     """Array of the look-back periods (ending at ``as_of``) that hold a bar."""
-    hi = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time())
-    labels = []
-    for name in PERIOD_MONTHS:
-        lo = dt.datetime.combine(period_start(as_of, name), dt.time())
-        inside = (F.col("ts") >= _wall_clock(lo)) & (F.col("ts") < _wall_clock(hi))
-        labels.append(F.when(inside, F.lit(name)))
+    labels = [F.when(in_period(as_of, name), F.lit(name)) for name in PERIOD_MONTHS]
     return F.filter(F.array(*labels), lambda x: x.isNotNull())

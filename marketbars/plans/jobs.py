@@ -338,9 +338,9 @@ SELECT * FROM bars WHERE ticker IN (
 def lookback_bars(
     spark: SparkSession, folder: str, period: str = "6mo", as_of: dt.date | None = None
 ) -> DataFrame:
-    if as_of is None:
-        as_of = cleaning.latest_bar_date(read_bar_feed(spark, folder))
-    return selection.lookback_bars(clean(spark, folder), period, as_of)
+    feed = read_bar_feed(spark, folder)
+    as_of = as_of or cleaning.latest_bar_date(feed)
+    return cleaning.clean_bars(feed, only=selection.in_period(as_of, period) if as_of else None)
 
 
 LOOKBACK_BARS_SQL = f"""
@@ -353,9 +353,11 @@ WHERE CAST(ts AS DATE) BETWEEN CAST(a.as_of - INTERVAL 6 MONTH AS DATE) AND a.as
 
 def period_performance(spark: SparkSession, folder: str, as_of: dt.date | None = None) -> DataFrame:
     """The summary recomputed for each look-back period ending at ``as_of``."""
-    if as_of is None:
-        as_of = cleaning.latest_bar_date(read_bar_feed(spark, folder))
-    return summary.period_performance(clean(spark, folder), as_of)
+    feed = read_bar_feed(spark, folder)
+    as_of = as_of or cleaning.latest_bar_date(feed)
+    longest = max(selection.PERIOD_MONTHS, key=selection.PERIOD_MONTHS.get)
+    bars = cleaning.clean_bars(feed, only=selection.in_period(as_of, longest) if as_of else None)
+    return summary.period_performance(bars, as_of)
 
 
 PERIOD_PERFORMANCE_SQL = f"""
