@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.llm import bpe_codec, decontamination, line_dedup, ngram_join, quality_classifier
-from marketbars.session import work_dir
+from marketbars.operators.selection import guarded_broadcast
+from marketbars.session import checkpoint_dir, work_dir
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the classifier rejects."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rejected = quality_classifier.grade_and_select(docs, labels).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    checkpoint_dir(spark)
+    return docs.join(guarded_broadcast(rejected.checkpoint()), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ PARTS_TYPE = "array<struct<type:string,text:string,ref:string,units:double>>"
 
 def escape(text: Column) -> Column:
     r"""Put one more backslash into every ``<|``, ``<\|``, ``<\\|`` and so on; no control string is left."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.word_hashes import text_slices
+from marketbars.operators.selection import guarded_broadcast
 from marketbars.session import checkpoint_dir
 
 # Benchmark pieces are worked through in blocks of this many, which bounds what
@@ -288,4 +289,5 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = contaminated(docs, benchmark).select("doc_id").distinct().checkpoint()
+    return docs.join(guarded_broadcast(found), "doc_id", "left_anti").select(docs.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketbars.llm.components import connected_components
 from marketbars.llm.word_hashes import gram_hashes, mix, text_slices
+from marketbars.operators.selection import guarded_broadcast
 from marketbars.session import checkpoint_dir
 
 NGRAM_WORDS = 5
@@ -214,7 +215,7 @@ def near_duplicates(
     buckets = members.join(leaders, "band").checkpoint()
     to_leader = buckets.where("text_id <> leader").select(F.col("leader").alias("a"), F.col("text_id").alias("b"))
     in_buckets = buckets.select(F.col("text_id").alias("id")).distinct()
-    grams = _with_grams(docs.join(in_buckets, "id", "left_semi").dropDuplicates(["id"]), ngram_words).checkpoint()
+    grams = _with_grams(docs.join(guarded_broadcast(in_buckets), "id", "left_semi").dropDuplicates(["id"]), ngram_words).checkpoint()
     compared = _similarities(to_leader.distinct(), grams).checkpoint()
     links = compared.where(F.col("similarity") >= similarity).select("a", "b")
 
@@ -272,5 +273,5 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Keep, of each group of near-duplicate documents, the one with the smallest id."""
-    groups = near_duplicates(docs).where("doc_id <> group_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    others = near_duplicates(docs).where("doc_id <> group_id").select("doc_id").checkpoint()
+    return docs.join(guarded_broadcast(others), "doc_id", "left_anti").dropDuplicates(["doc_id"])
