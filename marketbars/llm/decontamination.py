@@ -66,18 +66,37 @@ def _pieces(items: list) -> list[Piece]:
     return found
 
 
+def _find(words: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Where each word would stand among the sorted ``terms``, the last place at most.
+
+    Hashes spread evenly, so their leading bits lead to within a few places.
+    """
+    lead = np.arange(1 << 16, dtype=np.uint64) << np.uint64(48)
+    first = np.append(np.searchsorted(terms, lead), len(terms))
+    at = np.minimum(first[words >> np.uint64(48)], len(terms) - 1)
+    for _ in range(int(np.diff(first).max())):
+        at += (terms[at] < words) & (at < len(terms) - 1)
+    return at
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys, kind="stable")
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
 def _passage_terms(words: np.ndarray, cuts: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """Distinct (text, passage, term) triples of a slice, as rows in order.
 
     Passage n of a text holds its words from n * PIECE_WORDS on, twice
     PIECE_WORDS of them, so any PIECE_WORDS words in a row lie within one.
     """
-    at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+    at = _find(words, terms)
     hits = np.flatnonzero(terms[at] == words)
     text = np.searchsorted(cuts, hits, side="right") - 1
     half = (hits - cuts[text]) // PIECE_WORDS
-    keys = (text << 44) | (half << 20) | at[hits]
-    keys = np.unique(np.concatenate((keys, keys[half > 0] - (1 << 20))))
+    keys = _distinct((text << 44) | (half << 20) | at[hits])
+    inner = (keys >> 20) & 0xFF_FFFF > 0
+    keys = _distinct(np.concatenate((keys, keys[inner] - (1 << 20))))
     return np.stack((keys >> 44, (keys >> 20) & 0xFF_FFFF, keys & 0xF_FFFF), axis=1)
 
 
@@ -163,8 +182,9 @@ def _tf_idf(terms: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     """One row of unit length per list of terms."""
     rows = np.zeros((len(terms), len(weights)), np.float32)
     for row, own in zip(rows, terms):
-        row[own] = weights[own]
-    return _unit(rows)
+        values = weights[own]
+        row[own] = values / max(np.sqrt(values @ values), 1e-12)
+    return rows
 
 
 def _latent_space(passages: DataFrame, pieces: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
@@ -176,33 +196,31 @@ def _latent_space(passages: DataFrame, pieces: np.ndarray, weights: np.ndarray,
     """
     rank = min(rank, len(weights))
     basis = np.linalg.qr(np.random.default_rng(11).standard_normal((len(weights), rank)))[0].astype(np.float32)
-    for _ in range(2):
-
-        def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total, seen = np.zeros_like(basis), np.zeros(len(weights), bool)
-            for batch in batches:
-                terms = [row.values.to_numpy() for row in batch.column("terms")]
-                for at in range(0, len(terms), 512):
-                    rows = _tf_idf(terms[at : at + 512], weights)
-                    total += rows.T @ (rows @ basis)
-                    seen |= rows.any(axis=0)
-            used = np.flatnonzero(seen)
-            ends = np.arange(0, len(used) * rank + 1, rank, dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(total[used].ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array(used), lists], ["term", "row"])
-
-        def add(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("term", kind="stable")
-            terms, begins = np.unique(rows["term"], return_index=True)
-            return pd.DataFrame({"term": terms, "row": list(np.add.reduceat(np.stack(rows["row"]), begins))})
-
-        parts = passages.select("terms").mapInArrow(multiply, "term bigint, row array<float>")
-        sums = parts.groupBy(F.col("term") % 64).applyInPandas(add, "term bigint, row array<float>")
-        product = pieces.T @ (pieces @ basis)
-        for row in sums.toLocalIterator():
-            product[row["term"]] += np.array(row["row"], np.float32)
-        basis = np.linalg.qr(product)[0]
-    return basis
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, seen = np.zeros_like(basis), np.zeros(len(weights), bool)
+        for batch in batches:
+            terms = [row.values.to_numpy() for row in batch.column("terms")]
+            for at in range(0, len(terms), 512):
+                rows = _tf_idf(terms[at : at + 512], weights)
+                total += rows.T @ (rows @ basis)
+                seen |= rows.any(axis=0)
+        used = np.flatnonzero(seen)
+        ends = np.arange(0, len(used) * rank + 1, rank, dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(total[used].ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(used), lists], ["term", "row"])
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("term", kind="stable")
+        terms, begins = np.unique(rows["term"], return_index=True)
+        return pd.DataFrame({"term": terms, "row": list(np.add.reduceat(np.stack(rows["row"]), begins))})
+
+    parts = passages.select("terms").mapInArrow(multiply, "term bigint, row array<float>")
+    sums = parts.groupBy(F.col("term") % 64).applyInPandas(add, "term bigint, row array<float>")
+    product = pieces.T @ (pieces @ basis)
+    for row in sums.toLocalIterator():
+        product[row["term"]] += np.array(row["row"], np.float32)
+    return np.linalg.qr(product)[0]
 
 
 def _search(passages: DataFrame, pieces: list[Piece], own_terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
