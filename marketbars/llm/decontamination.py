@@ -21,8 +21,9 @@ BLOCK_PIECES = 256
 PIECE_WORDS = 64
 
 # Dimensions of the latent space, enough for every piece of a block to have its
-# own, and the least cosine of a candidate in it.
-RANK = 256
+# own and a few to spare, and the least cosine of a candidate in it.
+RANK = 264
+SPARE_DIMENSIONS = 8
 MIN_COSINE = 0.3
 # Terms in more than this share of passages say little about any piece.
 COMMON_SHARE = 0.01
@@ -84,36 +85,43 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
-def _passage_terms(words: np.ndarray, cuts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Distinct (text, passage, term) triples of a slice, as rows in order.
+def _passage_terms(words: np.ndarray, cuts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (text, passage, term) triples of a slice in order, and the places and numbers of all its terms.
 
     Passage n of a text holds its words from n * PIECE_WORDS on, twice
     PIECE_WORDS of them, so any PIECE_WORDS words in a row lie within one.
     """
     at = _find(words, terms)
     hits = np.flatnonzero(terms[at] == words)
+    numbers = at[hits]
     text = np.searchsorted(cuts, hits, side="right") - 1
     half = (hits - cuts[text]) // PIECE_WORDS
-    keys = _distinct((text << 44) | (half << 20) | at[hits])
+    keys = _distinct((text << 44) | (half << 20) | numbers)
     inner = (keys >> 20) & 0xFF_FFFF > 0
     keys = _distinct(np.concatenate((keys, keys[inner] - (1 << 20))))
-    return np.stack((keys >> 44, (keys >> 20) & 0xFF_FFFF, keys & 0xF_FFFF), axis=1)
+    return np.stack((keys >> 44, (keys >> 20) & 0xFF_FFFF, keys & 0xF_FFFF)), hits, numbers
 
 
-def _common_in_order(piece: list[int], passage: list[int]) -> np.ndarray:
-    """Which words of the piece lie on a longest common subsequence with the passage.
+def _places(piece: np.ndarray) -> dict[int, int]:
+    """For each term of a piece, one bit per place where it stands."""
+    found: dict[int, int] = {}
+    for i, term in enumerate(piece.tolist()):
+        found[term] = found.get(term, 0) | (1 << i)
+    return found
+
+
+def _common_in_order(places: dict[int, int], length: int, passage: list[int]) -> int:
+    """Which words of a piece lie on a longest common subsequence with the passage, one bit each.
 
     A bit-parallel pass over the passage: the row holds one bit per word of the
     piece, and a cleared bit is a word by which the subsequence grows.
     """
-    where: dict[int, int] = {}
-    for i, word in enumerate(piece):
-        where[word] = where.get(word, 0) | (1 << i)
-    row = full = (1 << len(piece)) - 1
-    for word in passage:
-        match = row & where.get(word, 0)
-        row = ((row + match) | (row - match)) & full
-    return np.array([not row >> i & 1 for i in range(len(piece))])
+    row = full = (1 << length) - 1
+    for term in passage:
+        if term in places:
+            match = row & places[term]
+            row = ((row + match) | (row - match)) & full
+    return row ^ full
 
 
 def _weights(counts: np.ndarray, passages: int, own: list[np.ndarray]) -> np.ndarray:
@@ -134,7 +142,7 @@ def _term_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
         found, passages = np.zeros(len(terms), np.int64), 0
         for batch in batches:
             for _, words, cuts in _words(batch.column("text")):
-                found += np.bincount(_passage_terms(words, cuts, terms)[:, 2], minlength=len(terms))
+                found += np.bincount(_passage_terms(words, cuts, terms)[0][2], minlength=len(terms))
                 passages += int(np.maximum(-(-np.diff(cuts) // PIECE_WORDS), 1).sum())
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays(
@@ -147,43 +155,45 @@ def _term_counts(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _heavy_passages(docs: DataFrame, terms: np.ndarray, weights: np.ndarray, least: float) -> DataFrame:
-    """Passages whose terms weigh enough to hold a piece: their words, and the numbers of their terms."""
+    """Passages whose terms weigh enough to hold a piece: the numbers of their terms in reading order, packed."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, cuts in _words(batch.column("text")):
-                text, passage, term = _passage_terms(words, cuts, terms).T
+                (text, passage, term), hits, numbers = _passage_terms(words, cuts, terms)
                 new = np.ones(len(text), bool)
                 new[1:] = (text[1:] != text[:-1]) | (passage[1:] != passage[:-1])
                 begins = np.flatnonzero(new)
                 if not len(begins):
                     continue
-                heavy = np.add.reduceat(weights[term] ** 2, begins) >= least
-                ends = np.append(begins[1:], len(text))
-                chosen = begins[heavy]
-                spans = [
-                    slice(cuts[t] + p * PIECE_WORDS, min(cuts[t] + (p + 2) * PIECE_WORDS, cuts[t + 1]))
-                    for t, p in zip(text[chosen], passage[chosen])
-                ]
+                chosen = begins[np.add.reduceat(weights[term] ** 2, begins) >= least]
+                text, passage = text[chosen], passage[chosen]
+                start = cuts[text] + passage * PIECE_WORDS
+                end = np.minimum(start + 2 * PIECE_WORDS, cuts[text + 1])
+                packed = numbers.astype(np.int32)
+                spans = zip(np.searchsorted(hits, start).tolist(), np.searchsorted(hits, end).tolist())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id").take(pa.array(text[chosen] + first)),
-                        pa.array([words[span].view(np.int64) for span in spans], pa.list_(pa.int64())),
-                        pa.array([term[a:b] for a, b in zip(chosen, ends[heavy])], pa.list_(pa.int64())),
+                        batch.column("id").take(pa.array(text + first)),
+                        pa.array([packed[a:b].tobytes() for a, b in spans], pa.binary()),
                     ],
-                    ["id", "words", "terms"],
+                    ["id", "terms"],
                 )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(select, f"id {id_type}, words array<bigint>, terms array<bigint>")
+    return docs.mapInArrow(select, f"id {id_type}, terms binary")
+
+
+def _unpack(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(terms, np.int32) for terms in column.to_pylist()]
 
 
 def _tf_idf(terms: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
     """One row of unit length per list of terms."""
     rows = np.zeros((len(terms), len(weights)), np.float32)
     for row, own in zip(rows, terms):
-        values = weights[own]
-        row[own] = values / max(np.sqrt(values @ values), 1e-12)
+        row[own] = weights[own]
+        row /= max(np.sqrt(row @ row), 1e-12)
     return rows
 
 
@@ -194,18 +204,17 @@ def _latent_space(passages: DataFrame, pieces: np.ndarray, weights: np.ndarray,
     the sum over tasks, a row per term, comes to the driver, whose size the
     number of terms and the rank bound. The pieces themselves count as rows.
     """
-    rank = min(rank, len(weights))
+    rank = min(rank, len(pieces) + SPARE_DIMENSIONS, len(weights))
     basis = np.linalg.qr(np.random.default_rng(11).standard_normal((len(weights), rank)))[0].astype(np.float32)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros_like(basis), np.zeros(len(weights), bool)
+        total = np.zeros_like(basis)
         for batch in batches:
-            terms = [row.values.to_numpy() for row in batch.column("terms")]
+            terms = _unpack(batch.column("terms"))
             for at in range(0, len(terms), 512):
                 rows = _tf_idf(terms[at : at + 512], weights)
                 total += rows.T @ (rows @ basis)
-                seen |= rows.any(axis=0)
-        used = np.flatnonzero(seen)
+        used = np.flatnonzero(total.any(axis=1))
         ends = np.arange(0, len(used) * rank + 1, rank, dtype=np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(total[used].ravel()))
         yield pa.RecordBatch.from_arrays([pa.array(used), lists], ["term", "row"])
@@ -223,25 +232,28 @@ def _latent_space(passages: DataFrame, pieces: np.ndarray, weights: np.ndarray,
     return np.linalg.qr(product)[0]
 
 
-def _search(passages: DataFrame, pieces: list[Piece], own_terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
+def _search(
+    passages: DataFrame, pieces: list[Piece], terms: np.ndarray, own_terms: np.ndarray, weights: np.ndarray, basis: np.ndarray
+) -> DataFrame:
     """Passages near a piece in the latent space that hold its words in order."""
     targets = _unit(own_terms @ basis)
-    words = [piece.words.tolist() for piece in pieces]
-    answers, items = [piece.answer for piece in pieces], np.array([piece.item for piece in pieces])
+    places = [_places(np.searchsorted(terms, piece.words)) for piece in pieces]
+    lengths, answers = [len(piece.words) for piece in pieces], [piece.answer for piece in pieces]
+    items = np.array([piece.item for piece in pieces])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [row.values.to_numpy() for row in batch.column("terms")]
+            terms = _unpack(batch.column("terms"))
             found = []
             for at in range(0, len(terms), 512):
                 cosines = _unit(_tf_idf(terms[at : at + 512], weights) @ basis) @ targets.T
                 for row, piece in np.argwhere(cosines >= MIN_COSINE):
-                    passage = batch.column("words")[at + row].values.to_numpy().view(np.uint64).tolist()
-                    common = _common_in_order(words[piece], passage)
-                    share, answer = common.mean(), common[answers[piece] :]
-                    answered = not len(answer) or answer.mean() >= ANSWER_SHARE
+                    common = _common_in_order(places[piece], lengths[piece], terms[at + row].tolist())
+                    share = common.bit_count() / lengths[piece]
+                    rest = lengths[piece] - answers[piece]
+                    answered = (common >> answers[piece]).bit_count() >= ANSWER_SHARE * rest
                     if share >= SURE_SHARE or (share >= PARAPHRASE_SHARE and answered):
-                        found.append((at + row, items[piece], float(cosines[row, piece]), float(share)))
+                        found.append((at + row, items[piece], float(cosines[row, piece]), share))
             rows, item, cosine, share = map(list, zip(*found)) if found else ([], [], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(item, pa.int64()), pa.array(cosine, pa.float64()), pa.array(share, pa.float64())],
@@ -283,7 +295,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         least = MIN_WEIGHT_SHARE * min((weights[terms_] ** 2).sum() for terms_ in own)
         heavy = _heavy_passages(docs, terms, weights, least).checkpoint()
         own_terms = _tf_idf(own, weights)
-        return _search(heavy, block, own_terms, weights, _latent_space(heavy, own_terms, weights, rank))
+        return _search(heavy, block, terms, own_terms, weights, _latent_space(heavy, own_terms, weights, rank))
 
     for row in benchmark.select("item_id", "text").dropna(subset=["item_id"]).toLocalIterator():
         block += _pieces([tuple(row)])
