@@ -124,7 +124,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         )
     )
     empty = F.array().cast(judged.schema["secrets"].dataType)
-    return found.join(judged, "candidates", "left").select(
+    # Most texts have no candidate; a second key spreads these over all tasks.
+    own_hash = F.xxhash64("candidates")
+    spread = F.when(F.size("candidates") > 0, own_hash).otherwise(F.xxhash64("id"))
+    keyed = found.withColumn("spread", spread)
+    return keyed.join(judged.withColumn("spread", own_hash), ["candidates", "spread"], "left").select(
         F.col("id").alias(id_col), F.coalesce("secrets", empty).alias("secrets")
     )
 
