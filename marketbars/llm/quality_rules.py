@@ -193,7 +193,11 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
         )
         .checkpoint()
     )
-    sample = measured.where("not base_failed").orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS).toPandas()
+    passed = measured.where("not base_failed")
+    # Only about twice the sample is ordered, however many documents there are.
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(passed.count(), 1))
+    lowest = passed.where(F.xxhash64(id_col) <= F.lit(int(share * (2**64 - 1)) - 2**63 if share < 1 else 2**63 - 1))
+    sample = lowest.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS).toPandas()
     if sample.empty:
         return measured.withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
     forest = IsolationForest(_shares(sample))
