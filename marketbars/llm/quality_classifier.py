@@ -20,8 +20,8 @@ MIN_CHANCE = 0.5
 
 PASSES = 6
 BATCH = 64
-STEP = 0.1
-L1 = 2.0
+STEP = 1.0
+L1 = 5.0
 SHARE_STEPS = 10
 
 # Byte classes: 0 white space, 1 letters, digits and everything beyond ASCII, 2 symbols.

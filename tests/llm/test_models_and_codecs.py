@@ -8,7 +8,6 @@ from collections import Counter
 from math import log10
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -80,7 +79,6 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
-@pytest.mark.xfail(reason="with a few hundred ratings the middle grade is not told apart yet")
 def test_grades_of_held_out_documents(spark):
     def text(i: int) -> str:
         bad = ["awful", "horrid"][: 2 - i % 3]
