@@ -10,7 +10,9 @@ from __future__ import annotations
 import codecs
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +23,17 @@ from pyspark.sql import functions as F
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CHUNK_CHARS = 1 << 16
 MEMO_PIECES = 400_000
+NO_MERGE = 1 << 62
 
 # The split pattern that belongs to the vocabulary's merge list.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# No piece runs from a visible character into white space. So a text may be cut
+# there first, into words that come again and again. `re` also takes SEPARATORS
+# for white space, which the pattern above does not.
+WORDS = re.compile(r"\s*\S+|\s+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 # How many characters after a piece's end can still move that end: a
 # contraction such as 're is recognised from its third character.
 PIECE_LOOKAHEAD = 2
@@ -49,10 +57,11 @@ class Vocabulary:
         self.token_bytes = {i: token for token, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
         self.ids = {token: i for token, i in ids.items() if i not in self.special.values()}
         self.byte_ids = [self.ids[bytes([b])] for b in range(256)]
+        # For each pair that merges: its rank in the upper bits, the joined token in the lower 32.
         self.merges = {}
         for rank, merge in enumerate(tables["model"]["merges"]):
             left, right = (bytes(letters[c] for c in part) for part in (merge.split(" ") if isinstance(merge, str) else merge))
-            self.merges.setdefault((ids[left], ids[right]), (rank, ids[left + right]))
+            self.merges.setdefault((ids[left], ids[right]), rank << 32 | ids[left + right])
         # A new token reaches back over one token's length at most. So the last
         # `lookahead` positions are all that can begin the next token.
         self.lookahead = max(map(len, self.ids))
@@ -60,19 +69,16 @@ class Vocabulary:
     def merge(self, piece: bytes) -> list[int]:
         """Tokens of a short piece: apply the earliest merge of the list until none applies."""
         parts = [self.byte_ids[b] for b in piece]
-        while len(parts) > 1:
-            rank, pair = min((self.merges.get(p, (1 << 60,))[0], p) for p in zip(parts, parts[1:]))
-            if rank == 1 << 60:
-                break
-            joined, merged, at = self.merges[pair][1], [], 0
-            while at < len(parts):
-                if parts[at] == pair[0] and at + 1 < len(parts) and parts[at + 1] == pair[1]:
-                    merged.append(joined)
-                    at += 2
-                else:
-                    merged.append(parts[at])
-                    at += 1
-            parts = merged
+        find = self.merges.get
+        merges = [find(pair, NO_MERGE) for pair in zip(parts, parts[1:])]
+        while merges and (best := min(merges)) < NO_MERGE:
+            at = merges.index(best)
+            del merges[at], parts[at]
+            parts[at] = best & 0xFFFF_FFFF
+            if at:
+                merges[at - 1] = find((parts[at - 1], parts[at]), NO_MERGE)
+            if at < len(merges):
+                merges[at] = find((parts[at], parts[at + 1]), NO_MERGE)
         return parts
 
 
@@ -143,6 +149,21 @@ class LongPiece:
         return self._leave(len(self.data))
 
 
+class Memo(dict):
+    """Remembers what ``find`` returns for strings of up to ``longest`` characters; starts anew when full."""
+
+    def __init__(self, find: Callable[[str], bytes], longest: int):
+        self.find, self.longest = find, longest
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= MEMO_PIECES:
+            self.clear()
+        found = self.find(key)
+        if len(key) <= self.longest:
+            self[key] = found
+        return found
+
+
 class Encoder:
     """Turns texts into tokens, exactly as the merge list defines them."""
 
@@ -150,32 +171,29 @@ class Encoder:
         self.vocabulary = vocabulary
         self.special = regex.compile("|".join(map(regex.escape, vocabulary.special)) or r"(?!)")
         self.held_back = max(map(len, vocabulary.special), default=1) - 1
-        encode = self._encode_piece
+        self.pieces = Memo(self._encode_piece, self.vocabulary.lookahead)
+        self.words = Memo(self._encode_word, self.vocabulary.lookahead)
 
-        class Memo(dict):
-            def __missing__(self, piece: str) -> bytes:
-                if len(self) >= MEMO_PIECES:
-                    self.clear()
-                found = np.array(encode(piece), np.int32).tobytes()
-                if len(piece) <= vocabulary.lookahead:
-                    self[piece] = found
-                return found
-
-        self.memo = Memo()
-
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "replace")
         if len(data) <= self.vocabulary.lookahead:
-            return self.vocabulary.merge(data)
-        long = LongPiece(self.vocabulary)
-        return long.feed(data) + long.finish()
+            tokens = self.vocabulary.merge(data)
+        else:
+            long = LongPiece(self.vocabulary)
+            tokens = long.feed(data) + long.finish()
+        return np.array(tokens, np.int32).tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(word)))
 
     def _segment(self, text: str, more: bool) -> tuple[bytes, str]:
         """Tokens of the text's settled pieces, and the text that must wait for what follows."""
-        pieces, held = PIECES.findall(text), 0
-        while more and pieces and held < PIECE_LOOKAHEAD:
-            held += len(pieces.pop())
-        return b"".join(map(self.memo.__getitem__, pieces)), text[len(text) - held :] if held else ""
+        words = [text] if any(mark in text for mark in SEPARATORS) else WORDS.findall(text)
+        last, held = PIECES.findall(words.pop()) if more and words else [], 0
+        while last and held < PIECE_LOOKAHEAD:
+            held += len(last.pop())
+        tokens = b"".join(map(self.words.__getitem__, words)) + b"".join(map(self.pieces.__getitem__, last))
+        return tokens, text[len(text) - held :] if held else ""
 
     def stream(self, chunks: Iterable[str]) -> Iterator[np.ndarray]:
         """Token ids of the chunks' joined text, given out as soon as they are settled."""
@@ -205,12 +223,12 @@ class Decoder:
     """Turns tokens back into text; bytes of an unfinished character wait for the next tokens."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.bytes_of = vocabulary.token_bytes
+        self.bytes_of = defaultdict(bytes, vocabulary.token_bytes)
 
     def stream(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         state = codecs.getincrementaldecoder("utf-8")("replace")
         for ids in chunks:
-            yield state.decode(b"".join([self.bytes_of.get(i, b"") for i in ids.tolist()]))
+            yield state.decode(b"".join(map(self.bytes_of.__getitem__, ids.tolist())))
         yield state.decode(b"", final=True)
 
     def decode(self, ids: np.ndarray) -> str:
