@@ -23,9 +23,6 @@ from marketbars.operators.cleaning import clean_bars, quarantine_bar_rows
 from marketbars.sources import exports
 from marketbars.sources.tables import CLEAN_BARS_SCHEMA, read_bar_feed, read_watchlists
 
-# Widest ticker list for which the wide price and correlation tables are written.
-MAX_WIDE_TICKERS = 2_000
-
 AUDIT_VALIDATE_METRICS = ("null_cells", "invalid_prices", "zero_volume_days", "date_gaps", "issues")
 LOADED_OUTPUTS = (
     "enriched",
@@ -88,14 +85,21 @@ def daily_bar_etl(
     as_of: dt.date | None = None,
     run_label: str | None = None,
 ) -> DataFrame:
-    """Run the daily job over the landed tables in ``folder``; return the run report."""
+    """Run the daily job over the landed tables in ``folder``; return the run report.
+
+    The look-back period ends at ``as_of``, by default the date of the latest
+    clean bar of any ticker, also for a list whose own bars end earlier.
+    """
+    started = dt.datetime.now()
     run_label = run_label or new_run_label()
     base = exports.run_dir(out_dir, run_label)
+    enriched = None
     try:
         feed = read_bar_feed(spark, folder)
         exports.write_parquet(clean_bars(feed), os.path.join(base, "clean_bars"))
         exports.write_parquet(quarantine_bar_rows(feed), os.path.join(base, "quarantine"))
         bars = spark.read.schema(CLEAN_BARS_SCHEMA).parquet(os.path.join(base, "clean_bars"))
+        as_of = as_of or selection.default_as_of(bars)
         if list_name is not None:
             bars = selection.select_tickers(bars, read_watchlists(spark, folder), list_name)
         bars = selection.lookback_bars(bars, period, as_of)
@@ -117,19 +121,11 @@ def daily_bar_etl(
             tickers = [r.ticker for r in bars.select("ticker").distinct().orderBy("ticker").collect()]
         long_prices = cross_section.combined_prices(bars, tickers)
         pairs = cross_section.return_correlation(cross_section.aligned_returns(long_prices))
-        if len(tickers) <= MAX_WIDE_TICKERS:
-            exports.write_csv(
-                cross_section.combined_prices_wide(long_prices, tickers), os.path.join(base, "combined_prices")
-            )
-            exports.write_csv(
-                cross_section.correlation_matrix(pairs, tickers), os.path.join(base, "correlation_matrix")
-            )
-        else:
-            exports.write_csv(long_prices, os.path.join(base, "combined_prices"))
-            exports.write_csv(pairs, os.path.join(base, "correlation_matrix"))
+        exports.write_csv(cross_section.combined_prices_wide(long_prices, tickers), os.path.join(base, "combined_prices"))
+        exports.write_csv(cross_section.correlation_matrix(pairs, tickers), os.path.join(base, "correlation_matrix"))
 
         perf_back = exports.read_csv(spark, os.path.join(base, "performance_summary"), exports.SUMMARY_SCHEMA)
-        run = summary.run_report(perf_back)
+        run = summary.run_report(perf_back, F.lit(started))
         exports.write_report_json(run, os.path.join(base, "run_report"))
 
         loaded = {
@@ -142,13 +138,15 @@ def daily_bar_etl(
         }
         audit = audit_rows(run_label, bars, report, loaded, spark)
         audit.write.mode("append").parquet(exports.audit_path(out_dir))
-        enriched.unpersist()
         _log_run(spark, out_dir, run_label, "completed", tickers)
         register_views(spark, out_dir, run_label)
         return exports.read_report_json(spark, os.path.join(base, "run_report"))
     except Exception:
         _log_run(spark, out_dir, run_label, "failed")
         raise
+    finally:
+        if enriched is not None:
+            enriched.unpersist()
 
 
 def latest_completed_run(spark: SparkSession, out_dir: str) -> str | None:
@@ -190,11 +188,6 @@ def register_views(spark: SparkSession, out_dir: str, run_label: str | None = No
 def _wide_views(spark: SparkSession, base: str, tickers: list[str]) -> dict[str, DataFrame]:
     from pyspark.sql import types as T
 
-    if len(tickers) > MAX_WIDE_TICKERS:
-        return {
-            "combined_prices": spark.read.options(**exports.CSV_OPTIONS).csv(os.path.join(base, "combined_prices")),
-            "correlation_matrix": spark.read.options(**exports.CSV_OPTIONS).csv(os.path.join(base, "correlation_matrix")),
-        }
     prices = T.StructType([T.StructField("ts", T.TimestampNTZType())] + [T.StructField(t, T.DoubleType()) for t in tickers])
     matrix = T.StructType([T.StructField("ticker", T.StringType())] + [T.StructField(t, T.DoubleType()) for t in tickers])
     return {

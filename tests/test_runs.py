@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
-from marketbars.operators import indicators, summary as summaries
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from marketbars.operators import cross_section, indicators, summary as summaries
 from marketbars.plans import bar_store, daily_etl, jobs
 from marketbars.sources import exports
 from marketbars.sources.tables import read_bar_feed, read_fetch_runs
@@ -40,14 +44,30 @@ def test_daily_run_round_trip(spark, sf001, scratch):
 def test_failed_run_keeps_earlier_outputs(spark, sf001, scratch):
     out_dir = os.path.join(scratch, "out")
     daily_etl.daily_bar_etl(spark, sf001, out_dir, run_label="first")
-    try:
+    with pytest.raises(AnalysisException):
         daily_etl.daily_bar_etl(spark, os.path.join(scratch, "missing"), out_dir, run_label="second")
-    except Exception:
-        pass
     assert daily_etl.latest_completed_run(spark, out_dir) == "first"
     assert daily_etl.register_views(spark, out_dir).count() > 0
 
 
+def test_run_of_a_list_without_bars(spark, sf0001, scratch):
+    report = daily_etl.daily_bar_etl(spark, sf0001, os.path.join(scratch, "out"), list_name="no such list").first()
+    assert report.tickers_processed == []
+    assert [report.top_performer, report.top_return_percent, report.worst_performer, report.worst_return_percent] == [None] * 4
+
+
+def test_wide_tables_of_many_tickers(spark):
+    tickers = [f"T{i}" for i in range(2_100)]
+    bars = spark.range(2_100 * 3).select(
+        F.concat(F.lit("T"), F.expr("id div 3")).alias("ticker"),
+        F.expr("timestamp_ntz'2024-01-02 05:00:00' + make_dt_interval(cast(id % 3 as int))").alias("ts"),
+        F.col("id").cast("double").alias("close"),
+    )
+    wide = cross_section.combined_prices_wide(cross_section.combined_prices(bars, tickers), tickers)
+    assert wide.columns == ["ts", *tickers]
+    assert [list(r)[1:] for r in wide.collect()] == [[3.0 * i + day for i in range(2_100)] for day in range(3)]
+
+
 def test_incremental_upsert_resumes(spark, sf001, scratch):
     root = os.path.join(scratch, "store")
     runs = [r.run_id for r in read_fetch_runs(spark, sf001).orderBy("run_id").collect()]
