@@ -22,6 +22,9 @@ TARGET_RECALL = 0.999
 MAX_HASHES = 256
 # Hash functions behind a text's sketch; the bands use the first of them.
 SKETCH_HASHES = 512
+# Most sets, and about the most n-grams, that a block of a group holds when its links are counted.
+BLOCK_SETS = 1024
+BLOCK_GRAMS = 1 << 20
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -159,6 +162,62 @@ def _similarities(pairs: DataFrame, grams: DataFrame) -> DataFrame:
     )
 
 
+def _cell_links(cell: pa.Table, similarity: float) -> pa.Table:
+    """Per set, its links to the sets of the other block, or within the block if the cell has only one."""
+    low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+    cell = cell.take(np.argsort(cell.column("block").to_numpy(), kind="stable"))
+    n_low = int((cell.column("block").to_numpy() == low).sum())
+    sets = cell.column("grams").combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    distinct, places = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    held = np.zeros(len(distinct), np.int32)
+    n_links = np.zeros(len(cell), np.int64)
+    for at in range(n_low):
+        others = at + 1 if low == high else n_low
+        if others == len(cell):
+            break
+        own = places[bounds[at] : bounds[at + 1]]
+        held[own] = 1
+        common = np.add.reduceat(held[places[bounds[others] :]], bounds[others:-1] - bounds[others])
+        held[own] = 0
+        linked = common / (sizes[at] + sizes[others:] - common) >= similarity
+        n_links[at] += linked.sum()
+        n_links[others:] += linked
+    return pa.table({"text_id": cell.column("text_id"), "n_links": n_links})
+
+
+def _count_links(groups: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
+    """How many sets of its group (``text_id``, ``component``) each set is similar to.
+
+    Compares all pairs of a group on the full n-gram sets. A large group is
+    dealt into blocks, and each pair of blocks is compared by itself, so
+    neither memory nor a single task grows with the group, and no pair becomes
+    a row.
+    """
+    sized = groups.join(grams.select(F.col("id").alias("text_id"), F.size("grams").alias("n")), "text_id")
+    blocks = sized.groupBy("component").agg(
+        F.count("*").alias("n_sets"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_GRAMS)).cast("int").alias("n_blocks"),
+    )
+    placed = groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("text_id"), "n_blocks").cast("int"))
+    cells = (
+        placed.where("n_sets > 2")
+        .join(grams.withColumnRenamed("id", "text_id"), "text_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", "grams")
+    )
+
+    def count(cell: pa.Table) -> pa.Table:
+        return _cell_links(cell, similarity)
+
+    id_type = groups.schema["text_id"].dataType.simpleString()
+    counted = cells.groupBy("component", "low", "high").applyInArrow(count, f"text_id {id_type}, n_links bigint")
+    # Two sets that make up a group have the one link that joined them.
+    pairs = placed.where("n_sets = 2").select("text_id", F.lit(1).cast("bigint").alias("n_links"))
+    return counted.union(pairs).groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -171,8 +230,8 @@ def near_duplicates(
 
     Returns one row per input row: ``id_col``, ``group_id`` (the smallest id
     that a chain of links leads to), ``text_id`` (the smallest id with the same
-    n-gram set), ``n_copies`` (rows with that set) and ``n_links`` (verified
-    links of that set to other sets, as written by the join).
+    n-gram set), ``n_copies`` (rows with that set) and ``n_links`` (how many
+    other sets of the group are similar to that set).
 
     Documents with equal sets collapse first, so copies cost nothing further.
     Sets that share a band hash are candidates. Within a band's bucket each
@@ -182,7 +241,8 @@ def near_duplicates(
     distances of the two to the smallest id differ by more than a link allows
     (Jaccard distance obeys the triangle inequality), or their sketches of 512
     minima differ more than those of a linked pair do, with the same recall as
-    the bands.
+    the bands. These links make the groups; similar sets are always in one
+    group, so ``n_links`` is then counted over all pairs within each.
 
     Words are split at ASCII white space and A-Z lower-cased. A text with
     fewer words than an n-gram is one n-gram. A null text counts as empty; a
@@ -249,12 +309,8 @@ def near_duplicates(
         .distinct()
     )
     more = _similarities(left_over, grams).where(F.col("similarity") >= similarity).select("a", "b")
-    links = links.union(more).checkpoint()
-
-    groups = connected_components(links).withColumnRenamed("node", "text_id")
-    counts = (
-        links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n_links"))
-    )
+    groups = connected_components(links.union(more)).withColumnRenamed("node", "text_id")
+    counts = _count_links(groups, grams, similarity)
     sets = sets.drop("bands", "sketch").join(groups, "text_id", "left").join(counts, "text_id", "left")
     text_id = F.coalesce("text_id", "id")
     return signed.select("id", "set_hash", "n_grams").join(sets, ["set_hash", "n_grams"], "left").select(

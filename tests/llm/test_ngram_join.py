@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketbars.llm import ngram_join
 from marketbars.llm.components import connected_components
 from marketbars.llm.ngram_join import choose_bands, keep_one_per_group, near_duplicates
 
@@ -38,6 +39,12 @@ def brute_groups(rows) -> dict[int, int]:
     return {i: find(i) for i in root}
 
 
+def brute_links(rows) -> dict[int, int]:
+    """How many different n-gram sets are similar to that of each row."""
+    sets = {i: grams(t) for i, t in rows}
+    return {i: sum(a != b and bool(a and b) and 5 * len(a & b) >= 4 * len(a | b) for b in set(sets.values())) for i, a in sets.items()}
+
+
 def edited(base: list[str], *positions: int) -> str:
     copy = list(base)
     for at in positions:
@@ -86,6 +93,16 @@ def test_large_group_of_near_copies_is_one_group(spark):
     assert groups == len(set(brute_groups(enumerate(texts)).values()))
 
 
+@pytest.mark.parametrize("block_sets", [1024, 20])
+def test_links_of_near_copies_equal_brute_force(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
+    base = words(6, 150)
+    texts = [edited(base, i) for i in range(120)] + [edited(base, i, i + 40, 149) for i in range(20)]
+    texts += [texts[0], " ".join(words(7, 80)), " ".join(words(7, 80)[1:]), "", None]
+    got = {r.doc_id: r.n_links for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == brute_links(enumerate(texts)) and sum(got.values()) >= 120 * 119
+
+
 def test_repeated_rows_extra_columns_and_empty_table(spark):
     docs = documents(spark, ["a b c d e f", "a b c d e f", "z y x"]).withColumn("band", F.lit(1)).withColumn("id", F.lit("x"))
     kept = keep_one_per_group(docs.union(docs))
