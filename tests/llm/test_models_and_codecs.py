@@ -112,3 +112,12 @@ def test_scores_count_words_exactly_and_learn_order(spark):
         assert (scores[i].n_tokens, scores[i].n_known) == (len(found), sum(counts[w] > 0 for w in found))
     held_out = [r for r in scores.values() if r.held_out]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_context_tells_apart_words_of_a_large_vocabulary(spark):
+    draw = random.Random(5)
+    # 600 pairs of words, all equally common; the second word of a pair always follows the first.
+    texts = [" ".join(f"a{i} b{i}" for i in (draw.randrange(600) for _ in range(100))) for _ in range(1500)]
+    scores = score_texts(documents(spark, texts).coalesce(1), F.col("doc_id") % 5 == 1).where("held_out")
+    gain = scores.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.5
