@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from marketbars.llm.bpe_codec import VOCABULARY_FILE, Decoder, Encoder, Vocabulary, decode_tokens, encode_texts, read_vocabulary
 from marketbars.llm.chat_format import format_conversations, read_turns, rendered_text
 from marketbars.llm.decontamination import contaminated
+from marketbars.llm import lm_scoring
 from marketbars.llm.lm_scoring import score_texts
 from marketbars.llm.quality_classifier import grade_documents
 from tests.llm.corpus import documents, words
@@ -121,3 +122,16 @@ def test_context_tells_apart_words_of_a_large_vocabulary(spark):
     scores = score_texts(documents(spark, texts).coalesce(1), F.col("doc_id") % 5 == 1).where("held_out")
     gain = scores.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
     assert gain > 0.5
+
+
+def test_scores_do_not_depend_on_the_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "PIECE_TOKENS", 20_000)
+    monkeypatch.setattr(lm_scoring, "ROUND_PIECES", 2)
+    draw = random.Random(6)
+    texts = [" ".join(f"a{i} b{i}" for i in (draw.randrange(100) for _ in range(100))) for _ in range(600)]
+    docs = documents(spark, texts)
+    few, many = (
+        {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 5 == 1).collect()}
+        for table in (docs.coalesce(1), docs.repartition(30))
+    )
+    assert all(abs(few[i] - many[i]) < 0.01 * abs(few[i]) for i in few)
