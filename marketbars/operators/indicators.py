@@ -164,6 +164,12 @@ def cumulative_return(bars: DataFrame) -> DataFrame:
     return _only(bars, "cumulative_return_percent")
 
 
+def returns(bars: DataFrame) -> DataFrame:
+    """The bars with their daily and cumulative returns."""
+    names = ("daily_return_percent", "cumulative_return_percent")
+    return _indicator_levels(bars, SERIES_KEY).select(*bars.columns, *names)
+
+
 def moving_averages(bars: DataFrame) -> DataFrame:
     return _only(bars, "ma_7", "ma_30")
 

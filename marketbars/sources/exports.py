@@ -104,6 +104,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     df.write.mode(mode).parquet(path)
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet into a new folder and return the written rows."""
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_report_json(report: DataFrame, path: str) -> None:
     """The one-row run report as a single JSON line."""
     report.coalesce(1).write.mode("errorifexists").json(path)

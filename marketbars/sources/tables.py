@@ -74,6 +74,30 @@ EXCHANGES_SCHEMA = T.StructType(
     ]
 )
 
+TAPE_BARS_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("dividends", T.DoubleType()),
+        T.StructField("stock_splits", T.DoubleType()),
+    ]
+)
+
+FX_RATES_SCHEMA = T.StructType(
+    [
+        T.StructField("rate_id", T.LongType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("rate_date", T.DateType()),
+        T.StructField("usd_per_unit", T.DoubleType()),
+    ]
+)
+
 # Clean bars: one row per (ticker, ts), the first-arriving delivery.
 CLEAN_BARS_SCHEMA = T.StructType(
     [
@@ -99,6 +123,8 @@ SCHEMAS = {
     "listings": LISTINGS_SCHEMA,
     "watchlists": WATCHLISTS_SCHEMA,
     "exchanges": EXCHANGES_SCHEMA,
+    "tape_bars": TAPE_BARS_SCHEMA,
+    "fx_rates": FX_RATES_SCHEMA,
 }
 
 
@@ -130,3 +156,11 @@ def read_exchanges(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_fetch_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "fetch_runs")
+
+
+def read_tape_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "tape_bars")
+
+
+def read_fx_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "fx_rates")

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.operators import catalog, indicators, quality, signals, summary
-from marketbars.operators.cleaning import normalize_ticker
 from marketbars.plans.bar_store import CleanBarStore
 from marketbars.plans.snapshot import SnapshotTable
 from marketbars.sources.exports import ENRICHED_SCHEMA
@@ -219,64 +218,3 @@ def stream_batch_reconciliation(spark, landing, root, checkpoint):
 
 def reconciliation_of(raw: SnapshotTable, spark: SparkSession, folder: str) -> DataFrame:
     return catalog.batch_reconciliation(raw.read(), read_fetch_runs(spark, folder))
-
-
-def stream_monthly_returns_watermarked(
-    spark: SparkSession, landing: str, checkpoint: str, sink_path: str, delay: str = "35 days"
-) -> StreamingQuery:
-    """Monthly sums of intra-month daily returns per ticker, emitted when a month closes.
-
-    The event time is the bar's month. A month is final, and written once,
-    when the watermark (latest month seen minus ``delay``) passes it; bars of
-    a month that is already final are dropped as too late. Within a month the
-    first delivery of each bar wins, and each bar's return is measured from
-    the previous bar of the same month, so a month needs no other month's data.
-    """
-    from marketbars.functions.bar_time import parse_bar_time
-    from marketbars.functions.numeric import nan_to_null
-
-    rows = (
-        read_feed_stream(spark, landing)
-        .withColumn("ts", parse_bar_time(F.col("bar_time")))
-        .where(F.col("ts").isNotNull())
-        .select(
-            normalize_ticker(F.col("ticker")).alias("ticker"),
-            "ts",
-            nan_to_null(F.col("close")).alias("close"),
-            "seq",
-            F.date_trunc("month", F.col("ts")).alias("month_start"),
-        )
-        .withWatermark("month_start", delay)
-    )
-    monthly = rows.groupBy("ticker", "month_start").agg(
-        F.collect_list(F.struct("ts", "seq", "close")).alias("bars")
-    )
-    firsts = F.array_sort(
-        F.col("bars"),
-        lambda a, b: F.when(a.ts < b.ts, -1).when(a.ts > b.ts, 1)
-        .when(a.seq < b.seq, -1).when(a.seq > b.seq, 1).otherwise(0),
-    )
-    kept = F.filter(firsts, lambda x, i: (i == 0) | (x.ts != F.try_element_at(firsts, i).ts))
-    closes = F.transform(kept, lambda x: x.close)
-    changes = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.size(closes), F.lit(2))),
-        lambda i: F.try_divide(F.try_element_at(closes, i), F.try_element_at(closes, i - 1)) - F.lit(1.0),
-    )
-    known = F.filter(changes, lambda x: x.isNotNull())
-    total = F.when(
-        F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda acc, x: acc + x * F.lit(100.0))
-    )
-    out = monthly.select(
-        "ticker",
-        F.date_format("month_start", "yyyy-MM").alias("month"),
-        F.round(total * F.lit(100.0), 0) / F.lit(100.0) + F.lit(0.0),
-        F.size(kept).cast("long").alias("trading_days"),
-    ).toDF("ticker", "month", "monthly_return_percent", "trading_days")
-    return (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )

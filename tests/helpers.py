@@ -11,7 +11,7 @@ import pandas as pd
 from marketbars.sources.tables import BAR_FEED_SCHEMA, CLEAN_BARS_SCHEMA
 
 DAY0 = dt.datetime(2024, 1, 2, 5, 0, 0)
-TABLES = ("bar_feed", "fetch_runs", "listings", "watchlists", "exchanges")
+TABLES = ("bar_feed", "fetch_runs", "listings", "watchlists", "exchanges", "tape_bars", "fx_rates")
 
 
 def bars(spark, ticker: str, closes, start: dt.datetime = DAY0, **columns):
