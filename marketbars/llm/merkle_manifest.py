@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marketbars.operators.selection import guarded_broadcast
 from marketbars.session import work_dir
+from marketbars.sources.exports import store
 
 BLOCK_LEVELS = 12
 
@@ -142,18 +143,13 @@ def _backward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([leaves.column(0), leaves.column(8), proofs], ["tree", "row", "proof"])
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _placed(leaves: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     """``leaves`` with ``place``, their number within the tree in the given order, and ``size``, that of the tree's leaves.
 
     Rows are range-partitioned and numbered in their partition; the partitions' counts give the rest.
     """
     ranged = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    numbered = _written(ranged.withColumn("number", F.monotonically_increasing_id()), path)
+    numbered = store(ranged.withColumn("number", F.monotonically_increasing_id()), path)
     numbered = numbered.withColumn("part", F.shiftright("number", 33))
     tree = Window.partitionBy("tree")
     counts = numbered.groupBy("tree", "part").agg(F.min("number").alias("first"), F.count("*").alias("rows"))
@@ -172,7 +168,7 @@ def hash_forest(leaves: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Dat
     ``proof`` for every leaf, and ``tree`` and ``digest`` for every tree.
     """
     path = work_dir(leaves.sparkSession, "merkle")
-    level = _written(_placed(leaves, order, f"{path}/ordered").select("tree", "place", "size", "digest", "row"), f"{path}/leaves-0")
+    level = store(_placed(leaves, order, f"{path}/ordered").select("tree", "place", "size", "digest", "row"), f"{path}/leaves-0")
     largest = level.agg(F.max("size")).first()[0] or 1
     sweeps = max(1, math.ceil((largest - 1).bit_length() / BLOCK_LEVELS))
     block = F.shiftright("place", BLOCK_LEVELS).alias("block")
@@ -180,7 +176,7 @@ def hash_forest(leaves: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Dat
     for sweep in range(sweeps):
         dealt = levels[sweep].select("tree", "place", "size", "digest", block).repartition("tree", "block")
         sorted_leaves = dealt.sortWithinPartitions("tree", "place").drop("block")
-        nodes.append(_written(sorted_leaves.mapInArrow(_forward, _NODES), f"{path}/nodes-{sweep}"))
+        nodes.append(store(sorted_leaves.mapInArrow(_forward, _NODES), f"{path}/nodes-{sweep}"))
         tops = nodes[sweep].where(F.col("digest").isNotNull())
         blocks = F.ceil(F.col("size") / (1 << BLOCK_LEVELS)).cast("bigint")
         levels.append(tops.select("tree", F.col("block").alias("place"), blocks.alias("size"), "digest", F.struct("last", "level").alias("row")))
@@ -221,11 +217,15 @@ def build_manifest(
         group.alias("tree"), F.col("leaf").alias("digest"), row.alias("row"), F.col(id_col).alias("id")
     )
     path = work_dir(docs.sparkSession, "merkle-rows")
-    proofs, subroots = hash_forest(_written(leaves, path), ["id", "digest"])
+    proofs, subroots = hash_forest(store(leaves, path), ["id", "digest"])
     groups = subroots.select(F.lit("").alias("tree"), "digest", F.struct("tree", "digest").alias("row"), F.col("tree").alias("id"))
     group_proofs, roots = hash_forest(groups, ["id"])
-    above = group_proofs.crossJoin(F.broadcast(roots.select(F.col("digest").alias("root")))).select(
-        "row.tree", F.col("row.digest").alias("subroot"), "root", F.col("proof").alias("above")
+    root = roots.first()
+    above = group_proofs.select(
+        "row.tree",
+        F.col("row.digest").alias("subroot"),
+        F.lit(root and root.digest).cast("string").alias("root"),
+        F.col("proof").alias("above"),
     )
     return proofs.join(guarded_broadcast(above), "tree").select(
         "row.*", "subroot", "root", F.concat("proof", "above").alias("proof")

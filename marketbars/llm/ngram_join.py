@@ -218,40 +218,10 @@ def _count_links(groups: DataFrame, grams: DataFrame, similarity: float) -> Data
     return counted.union(pairs).groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
 
 
-def near_duplicates(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    similarity: float = MIN_SIMILARITY,
-    ngram_words: int = NGRAM_WORDS,
-    recall: float = TARGET_RECALL,
-) -> DataFrame:
-    """Group documents whose sets of word n-grams are alike.
-
-    Returns one row per input row: ``id_col``, ``group_id`` (the smallest id
-    that a chain of links leads to), ``text_id`` (the smallest id with the same
-    n-gram set), ``n_copies`` (rows with that set) and ``n_links`` (how many
-    other sets of the group are similar to that set).
-
-    Documents with equal sets collapse first, so copies cost nothing further.
-    Sets that share a band hash are candidates. Within a band's bucket each
-    set is compared with the bucket's smallest id, not with every other, so a
-    bucket of g near copies costs g comparisons. A pair left over, in one
-    bucket but in no common group yet, is compared directly, unless the
-    distances of the two to the smallest id differ by more than a link allows
-    (Jaccard distance obeys the triangle inequality), or their sketches of 512
-    minima differ more than those of a linked pair do, with the same recall as
-    the bands. These links make the groups; similar sets are always in one
-    group, so ``n_links`` is then counted over all pairs within each.
-
-    Words are split at ASCII white space and A-Z lower-cased. A text with
-    fewer words than an n-gram is one n-gram. A null text counts as empty; a
-    text without words has no n-grams, links to nothing and stays its own
-    group. Ids must not be null; rows that repeat an id count as copies.
-    """
+def _grouped(docs: DataFrame, similarity: float, ngram_words: int, recall: float) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Signatures of all documents (``id``, ``text``), their distinct sets, the groups of sets, and the n-grams behind them."""
     checkpoint_dir(docs.sparkSession)
     bands, rows = choose_bands(similarity, recall)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     signed = _signatures(docs, ngram_words, bands, rows).checkpoint()
     sets = (
         signed.where("n_grams > 0")
@@ -309,9 +279,56 @@ def near_duplicates(
         .distinct()
     )
     more = _similarities(left_over, grams).where(F.col("similarity") >= similarity).select("a", "b")
-    groups = connected_components(links.union(more)).withColumnRenamed("node", "text_id")
+    # The pairs left over only join whole groups, so they are a small graph of their own.
+    joined = (
+        more.join(labels.select(F.col("node").alias("a"), F.col("component").alias("group_a")), "a", "left")
+        .join(labels.select(F.col("node").alias("b"), F.col("component").alias("group_b")), "b", "left")
+        .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b"))
+        .checkpoint()
+    )
+    merged = connected_components(joined).withColumnsRenamed({"node": "first", "component": "merged"})
+    labels = labels.union(joined.select("a", "a").union(joined.select("b", "b"))).distinct()
+    groups = labels.join(merged, F.col("component") == F.col("first"), "left").select(
+        F.col("node").alias("text_id"), F.coalesce("merged", "component").alias("component")
+    )
+    return signed, sets.drop("bands", "sketch"), groups, grams
+
+
+def near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = MIN_SIMILARITY,
+    ngram_words: int = NGRAM_WORDS,
+    recall: float = TARGET_RECALL,
+) -> DataFrame:
+    """Group documents whose sets of word n-grams are alike.
+
+    Returns one row per input row: ``id_col``, ``group_id`` (the smallest id
+    that a chain of links leads to), ``text_id`` (the smallest id with the same
+    n-gram set), ``n_copies`` (rows with that set) and ``n_links`` (how many
+    other sets of the group are similar to that set).
+
+    Documents with equal sets collapse first, so copies cost nothing further.
+    Sets that share a band hash are candidates. Within a band's bucket each
+    set is compared with the bucket's smallest id, not with every other, so a
+    bucket of g near copies costs g comparisons. A pair left over, in one
+    bucket but in no common group yet, is compared directly, unless the
+    distances of the two to the smallest id differ by more than a link allows
+    (Jaccard distance obeys the triangle inequality), or their sketches of 512
+    minima differ more than those of a linked pair do, with the same recall as
+    the bands. These links make the groups; similar sets are always in one
+    group, so ``n_links`` is then counted over all pairs within each.
+
+    Words are split at ASCII white space and A-Z lower-cased. A text with
+    fewer words than an n-gram is one n-gram. A null text counts as empty; a
+    text without words has no n-grams, links to nothing and stays its own
+    group. Ids must not be null; rows that repeat an id count as copies.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    signed, sets, groups, grams = _grouped(docs, similarity, ngram_words, recall)
     counts = _count_links(groups, grams, similarity)
-    sets = sets.drop("bands", "sketch").join(groups, "text_id", "left").join(counts, "text_id", "left")
+    sets = sets.join(groups, "text_id", "left").join(counts, "text_id", "left")
     text_id = F.coalesce("text_id", "id")
     return signed.select("id", "set_hash", "n_grams").join(sets, ["set_hash", "n_grams"], "left").select(
         F.col("id").alias(id_col),
@@ -328,6 +345,18 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """Keep, of each group of near-duplicate documents, the one with the smallest id."""
-    others = near_duplicates(docs).where("doc_id <> group_id").select("doc_id").checkpoint()
-    return docs.join(guarded_broadcast(others), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keep, of each group of near-duplicate documents, the one with the smallest id.
+
+    Documents are told apart by id and text, so null and repeated ids are no
+    obstacle; a null id is the smallest. Of equal rows one stays.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    signed, sets, groups, _ = _grouped(
+        docs.select(key.alias("id"), "text"), MIN_SIMILARITY, NGRAM_WORDS, TARGET_RECALL
+    )
+    first = sets.join(groups, "text_id", "left").select("set_hash", "n_grams", F.coalesce("component", "text_id").alias("first"))
+    others = signed.join(first, ["set_hash", "n_grams"]).where("id <> first").select("id").distinct()
+    left = docs.select(key.alias("id"), F.struct("*").alias("doc")).join(guarded_broadcast(others.checkpoint()), "id", "left_anti")
+    repeated = guarded_broadcast(signed.groupBy("id").count().where("count > 1").select("id").checkpoint())
+    once = left.join(repeated, "id", "left_anti")
+    return once.union(left.join(repeated, "id", "left_semi").dropDuplicates(["id"])).select("doc.*")

@@ -110,6 +110,15 @@ def test_repeated_rows_extra_columns_and_empty_table(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_null_and_repeated_ids_lose_no_text(spark):
+    near = words(8, 100)
+    texts = [" ".join(words(9, 50)), " ".join(words(10, 50)), " ".join(near), edited(near, 5), " ".join(words(11, 50)), " ".join(words(12, 50))]
+    ids = [None, None, None, 3, 4, 4]
+    docs = documents(spark, texts).withColumn("doc_id", F.element_at(F.array(*(F.lit(i).cast("bigint") for i in ids)), (F.col("doc_id") + 1).cast("int")))
+    kept = {(r.doc_id, r.text) for r in keep_one_per_group(docs.union(docs)).collect()}
+    assert kept == set(zip(ids, texts)) - {(3, texts[3])}
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.999 and bands * rows <= 256
