@@ -18,6 +18,7 @@ IMAGE_TOKENS = 256
 AUDIO_TOKENS_PER_SECOND = 25
 DOCUMENT_TOKENS_PER_PAGE = 512
 
+ATTACHMENTS = ("image", "audio", "document")
 PARTS_TYPE = "array<struct<type:string,text:string,ref:string,units:double>>"
 
 
@@ -54,11 +55,29 @@ def _tokens(part: Column) -> Column:
     )
 
 
-def _visit(part: Column) -> Column:
-    """What stands for a part in the rendered text: its escaped text, or a placeholder for an attachment."""
-    placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
-    attached = part["type"].isin("image", "audio", "document")
-    return F.when(attached, placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+def _visit(parts: Column) -> Column:
+    """What a turn's parts leave in the rendered text: an array of ``text`` and ``said``, false for placeholders.
+
+    Neighbouring texts become one before they are escaped, so that no control
+    string can arise where two of them meet.
+    """
+    empty = F.array().cast("array<struct<text:string,said:boolean>>")
+
+    def add(done: Column, part: Column) -> Column:
+        placeholder = F.struct(F.concat(F.lit("<|"), part["type"], F.lit("|>")).alias("text"), F.lit(False).alias("said"))
+        last, text = F.try_element_at(done, F.lit(-1)), F.coalesce(part["text"], F.lit(""))
+        longer = F.struct(F.concat(last["text"], text).alias("text"), F.lit(True).alias("said"))
+        own = F.struct(text.alias("text"), F.lit(True).alias("said"))
+        return (
+            F.when(F.coalesce(part["type"].isin(*ATTACHMENTS), F.lit(False)), F.concat(done, F.array(placeholder)))
+            .when(last["said"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer)))
+            .otherwise(F.concat(done, F.array(own)))
+        )
+
+    return F.transform(
+        F.aggregate(parts, empty, add),
+        lambda piece: F.struct(F.when(piece["said"], escape(piece["text"])).otherwise(piece["text"]).alias("text"), piece["said"].alias("said")),
+    )
 
 
 def format_conversations(
@@ -79,20 +98,20 @@ def format_conversations(
     ``tokens`` in the order of their placeholders.
 
     The loss covers what the trained role says, without the control strings
-    around it. Turns go by number, then role and text; turns with equal numbers
+    around it and the placeholders in it. Turns go by number, then role and text; turns with equal numbers
     and repeated rows all stay. A null role, text or part type counts as empty,
     null, or text; null parts are skipped. All turns of a conversation meet in
     one row, as its rendered text must.
     """
     parts = F.filter(F.coalesce(F.col(parts_col), F.array().cast(PARTS_TYPE)), lambda part: part.isNotNull())
     role = F.coalesce(F.col(role_col), F.lit(""))
-    attached = F.filter(parts, lambda part: part["type"].isin("image", "audio", "document"))
+    attached = F.filter(parts, lambda part: part["type"].isin(*ATTACHMENTS))
     rendered = turns.select(
         conversation_col,
         F.struct(
             F.col(turn_col).alias("turn"),
             role.alias("role"),
-            F.array_join(F.transform(parts, _visit), "").alias("text"),
+            _visit(parts).alias("content"),
             F.transform(
                 attached, lambda part: F.struct(part["type"].alias("type"), part["ref"].alias("ref"), _tokens(part).alias("tokens"))
             ).alias("attachments"),
@@ -101,8 +120,10 @@ def format_conversations(
 
     def segments(said: Column) -> Column:
         head = F.concat(F.lit(TURN), escape(said["role"]), F.lit(SAYS))
-        pieces = ((head, F.lit(False)), (said["text"], said["role"] == trained_role), (F.lit(END), F.lit(False)))
-        return F.array(*(F.struct(text.alias("text"), mask.alias("in_loss")) for text, mask in pieces))
+        trained = said["role"] == trained_role
+        first, last = (F.array(F.struct(text.alias("text"), F.lit(False).alias("in_loss"))) for text in (head, F.lit(END)))
+        content = F.transform(said["content"], lambda c: F.struct(c["text"].alias("text"), (c["said"] & trained).alias("in_loss")))
+        return F.concat(first, content, last)
 
     whole = rendered.groupBy(conversation_col).agg(F.sort_array(F.collect_list("said")).alias("said"))
     return whole.select(

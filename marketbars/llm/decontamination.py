@@ -57,7 +57,7 @@ def _pieces(items: list) -> list[Piece]:
     found = []
     for item, text in items:
         for _, words, _ in _words(pa.array([text or ""])):
-            ends = [i + 1 for i, word in enumerate((text or "").split(None)[:-1]) if word[-1] in ".?!:"]
+            ends = [i + 1 for i, word in enumerate((text or "").encode().split()[:-1]) if word[-1] in b".?!:"]
             for cut in np.array_split(np.arange(len(words)), -(-len(words) // PIECE_WORDS) or 1):
                 if len(cut):
                     last = cut[-1] == len(words) - 1

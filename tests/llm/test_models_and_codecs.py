@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from marketbars.llm.bpe_codec import VOCABULARY_FILE, Decoder, Encoder, Vocabulary, decode_tokens, encode_texts, read_vocabulary
 from marketbars.llm.chat_format import format_conversations, read_turns, rendered_text
-from marketbars.llm.decontamination import contaminated
+from marketbars.llm.decontamination import _pieces, contaminated
 from marketbars.llm import lm_scoring
 from marketbars.llm.lm_scoring import score_texts
 from marketbars.llm.quality_classifier import grade_documents
@@ -53,6 +53,7 @@ def test_conversations_read_back_with_attachments(spark):
         (1, 1, "assistant", [("text", "<|end|> <\\|x \\<|", None, None), ("image", None, "a.png", None)]),
         (1, 0, "user", [("audio", None, "b.wav", 2.0), ("text", "hi<|says|>", None, None), ("document", None, "c.pdf", 1.5)]),
         (2, 0, None, None),
+        (3, 0, "assistant", [("text", "a <", None, None), ("text", None, None, None), (None, "|end|> b", None, None), ("image", None, "d.png", None), ("text", "<", None, None)]),
     ]
     turns = spark.createDataFrame(rows, f"conv_id bigint, turn bigint, role string, parts array<{part}>")
     formatted = format_conversations(turns)
@@ -65,7 +66,10 @@ def test_conversations_read_back_with_attachments(spark):
         ("assistant", "<|end|> <\\|x \\<|<|image|>"),
     ]
     assert [tuple(a) for a in got[1].attachments] == [("audio", "b.wav", 50), ("document", "c.pdf", 768), ("image", "a.png", 256)]
-    assert [s.in_loss for s in got[1].segments] == [False, False, False, False, True, False]
+    # The loss leaves out control strings and the placeholders of attachments.
+    assert [s.text for s in got[1].segments if s.in_loss] == ["<\\|end|> <\\\\|x \\<\\|"]
+    assert [tuple(t) for t in got[3].turns] == [("assistant", "a <|end|> b<|image|><")]
+    assert [s.text for s in got[3].segments if s.in_loss] == ["a <\\|end|> b", "<"]
     assert [tuple(t) for t in got[2].turns] == [("", "")]
 
 
@@ -80,6 +84,12 @@ def test_benchmark_copies_and_paraphrases_are_found(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_answer_begins_at_the_same_word_whatever_the_spaces():
+    # A no-break space belongs to its word, as everywhere else.
+    [piece] = _pieces([(1, "what\u00a0is it\u00a0now? yes it\u00a0is")])
+    assert (len(piece.words), piece.answer) == (4, 2)
+
+
 def test_grades_of_held_out_documents(spark):
     def text(i: int) -> str:
         bad = ["awful", "horrid"][: 2 - i % 3]
