@@ -85,3 +85,14 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     out = out.astype(object).where(pd.notnull(out), None)
     rows = sorted((tuple(_norm(v) for v in r) for r in out.itertuples(index=False, name=None)), key=_key)
     return list(out.columns), rows
+
+
+def _agree(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_agree, a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, (int, float)) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
+
+
+def rows_agree(left: list[tuple], right: list[tuple]) -> bool:
+    """Equal rows, with unrounded numbers equal to nine digits (sums may be taken in any order)."""
+    return _agree(tuple(left), tuple(right))
