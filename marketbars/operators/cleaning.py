@@ -137,6 +137,11 @@ def normalize_timestamps(feed: DataFrame) -> DataFrame:
     return parsed.where(F.col("ts").isNotNull())
 
 
+def readable_bars(feed: DataFrame) -> DataFrame:
+    """Normalised ``ticker`` and ``ts`` of every valid delivery, copies included: enough to tell who has bars."""
+    return with_bar_instant(feed).where(F.col("ts").isNotNull()).select(normalize_ticker(F.col("ticker")).alias("ticker"), "ts")
+
+
 def duplicate_bar_conflicts(feed: DataFrame) -> DataFrame:
     """Bars delivered under two or more ``seq``: copies, kept seq, disagreement.
 

@@ -32,6 +32,7 @@ from marketbars.operators.indicators import ENRICH_TEMPLATE_SQL
 from marketbars.operators.summary import PERFORMANCE_SUMMARY_SQL
 from marketbars.plans import bar_store, daily_etl
 from marketbars.session import work_dir
+from marketbars.sources.exports import store
 from marketbars.sources.tables import (
     read_bar_feed,
     read_exchanges,
@@ -377,7 +378,7 @@ enriched AS ({ENRICH_TEMPLATE_SQL.format(keys='period, ticker')})
 def chosen_tickers(spark: SparkSession, folder: str, list_name: str | None = None) -> list[str]:
     """The tickers of one watchlist that have bars, in list order."""
     name = list_name if list_name is not None else first_list_name(spark, folder)
-    return selection.watchlist_tickers(clean(spark, folder), read_watchlists(spark, folder), name)
+    return selection.watchlist_tickers(cleaning.readable_bars(read_bar_feed(spark, folder)), read_watchlists(spark, folder), name)
 
 
 def combined_prices(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
@@ -421,40 +422,28 @@ def correlation_clusters(spark: SparkSession, folder: str, list_name: str | None
     return clusters.correlation_clusters(pairs, threshold=0.9)
 
 
-def venue_profile(spark: SparkSession, folder: str, exchange_code: str | None = None) -> tuple[str | None, int]:
-    """A venue (default: the one with the most clean bars, ties by code) and its ticker count.
+def venue_closes(spark: SparkSession, folder: str, exchange_code: str | None = None) -> tuple[DataFrame, int]:
+    """Closes of one venue (default: the one with the most clean bars, ties by code), and how many tickers it has.
 
-    One small aggregate over the clean bars gives both, per venue.
+    The clean closes are written once; the choice of the venue and the bars both read them there.
     """
-    counts = clean(spark, folder).groupBy("exchange_code").agg(
-        F.count("*").alias("n"), F.countDistinct("ticker").alias("tickers")
-    )
+    bars = store(clean(spark, folder).select("ticker", "ts", "close", "exchange_code"), work_dir(spark, "closes"))
+    counts = bars.groupBy("exchange_code").agg(F.count("*").alias("n"), F.countDistinct("ticker").alias("tickers"))
     if exchange_code is not None:
         counts = counts.where(F.col("exchange_code") == exchange_code)
     row = counts.orderBy(F.col("n").desc(), "exchange_code").first()
-    return (row.exchange_code, row.tickers) if row else (exchange_code, 0)
-
-
-def busiest_venue(spark: SparkSession, folder: str) -> str | None:
-    """The venue with the most clean bars (ties by code): the default venue."""
-    return venue_profile(spark, folder)[0]
-
-
-def venue_bars(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
-    code = exchange_code if exchange_code is not None else busiest_venue(spark, folder)
-    return clean(spark, folder).where(F.col("exchange_code") == code)
+    code, tickers = (row.exchange_code, row.tickers) if row else (exchange_code, 0)
+    return bars.where(F.col("exchange_code") == code), tickers
 
 
 def most_correlated_pairs(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
-    code, n = venue_profile(spark, folder, exchange_code)
-    bars = clean(spark, folder).where(F.col("exchange_code") == code)
+    bars, n = venue_closes(spark, folder, exchange_code)
     return cross_section.most_correlated_pairs(bars, k=100, min_overlap=60, n_tickers=n)
 
 
 def approx_correlated_pairs(spark: SparkSession, folder: str, exchange_code: str | None = None) -> DataFrame:
     """Pairs of one venue correlated at 0.9 or more (reported exactly, so within every bound)."""
-    code, n = venue_profile(spark, folder, exchange_code)
-    bars = clean(spark, folder).where(F.col("exchange_code") == code)
+    bars, n = venue_closes(spark, folder, exchange_code)
     return cross_section.correlated_pairs_above(bars, threshold=0.9, min_overlap=60, n_tickers=n)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from marketbars.operators import cross_section, indicators
@@ -38,8 +41,28 @@ def test_one_ticker_never_affects_another(spark):
     assert alone == together
 
 
+def test_correlation_is_independent_of_the_time_chunks(spark):
+    """Made-up walks that start, pause and end at different times, over several lengths of chunk."""
+    draw = random.Random(3)
+    start = dt.datetime(2020, 1, 1)
+    rows = []
+    for ticker in "ABCDE":
+        price, first = 100.0, draw.randrange(60)
+        for day in range(first, first + draw.randrange(150, 400)):
+            price = 0.0 if draw.random() < 0.01 else (price or 100.0) * (1 + draw.uniform(-0.05, 0.05))
+            if draw.random() < 0.7 and not 130 <= day < 130 + 20 * ord(ticker) % 90:
+                rows.append((ticker, start + dt.timedelta(days=day), price if draw.random() < 0.9 else None))
+    series = cross_section.own_bar_series(spark.createDataFrame(rows, "ticker string, ts timestamp_ntz, close double"))
+    found = [
+        {(r.ticker_a, r.ticker_b): (r.overlap, round(r.correlation, 9))
+         for r in cross_section.pair_statistics(series, mode="pairwise", keep="unordered", block_size=size, chunk_days=days).collect()}
+        for size, days in ((256, 10_000), (256, 30), (2, 7))
+    ]
+    assert len(found[0]) == 10 and found[0] == found[1] == found[2]
+
+
 def test_blocked_correlation_is_independent_of_block_size(spark, sf001):
-    bars_df = jobs.venue_bars(spark, sf001)
+    bars_df, _ = jobs.venue_closes(spark, sf001)
     series = cross_section.own_bar_series(bars_df)
     one = cross_section.pair_statistics(series, mode="pairwise", keep="unordered", block_size=1000)
     many = cross_section.pair_statistics(series, mode="pairwise", keep="unordered", block_size=2)
