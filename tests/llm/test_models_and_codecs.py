@@ -145,3 +145,16 @@ def test_scores_do_not_depend_on_the_partitions(spark, monkeypatch):
         for table in (docs.coalesce(1), docs.repartition(30))
     )
     assert all(abs(few[i] - many[i]) < 0.01 * abs(few[i]) for i in few)
+
+
+def test_chances_of_all_classes_after_a_context_sum_to_one():
+    draw = np.random.default_rng(8)
+    model = lm_scoring._new_model(draw.integers(1, 50, 90).astype(float))
+    squares = [np.ones_like(part) for part in model.arrays()]
+    noise = lm_scoring.Noise.of(model.group_bias), lm_scoring.Noise.of(model.member_bias)
+    before = draw.integers(0, 91, (500, lm_scoring.CONTEXT))
+    for _ in range(20):
+        lm_scoring._learn(model, squares, noise, draw.integers(0, 90, 500), before, draw)
+    every = np.repeat(before[:5], 90, axis=0)
+    chances = np.exp(model.log_chances(every, np.tile(np.arange(90), 5))).reshape(5, 90)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4) and chances.std() > 0
