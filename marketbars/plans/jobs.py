@@ -1,7 +1,8 @@
 """Batch jobs over a folder of landed tables, one function per report.
 
 Every job takes ``(spark, folder)``: ``folder`` holds ``bar_feed.parquet`` and
-the small lookup tables. Jobs return lazy DataFrames; nothing is
+the small lookup tables. Jobs whose result is kept write it, to ``out_dir`` or a new
+folder, and return the written rows; the others return lazy DataFrames. Nothing is
 collected except bounded configuration (a watchlist's tickers, one as-of
 date). Each job has a DuckDB statement of the same result next to it
 (``*_SQL``), over the same tables registered as views, used as an
@@ -11,6 +12,7 @@ independent check of the Spark plan.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from marketbars.operators.indicators import ENRICH_TEMPLATE_SQL
 from marketbars.operators.summary import PERFORMANCE_SUMMARY_SQL
 from marketbars.plans import bar_store, daily_etl
 from marketbars.session import work_dir
+from marketbars.sources import exports
 from marketbars.sources.exports import store
 from marketbars.sources.tables import (
     read_bar_feed,
@@ -66,15 +69,20 @@ def summarized(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- ingestion -----------------------------------------------------------------
 
-def clean_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return clean(spark, folder)
+def clean_bars(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean bars, and the records that can't be read to the quarantine beside them."""
+    out_dir = out_dir or work_dir(spark, "reports")
+    quarantine_bar_rows(spark, folder, out_dir)
+    return store(clean(spark, folder), os.path.join(out_dir, "clean_bars"))
 
 
 CLEAN_BARS_JOB_SQL = CLEAN_BARS_SQL
 
 
-def quarantine_bar_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quarantine_bar_rows(read_bar_feed(spark, folder))
+def quarantine_bar_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed's unreadable records with the reason."""
+    out_dir = out_dir or work_dir(spark, "reports")
+    return store(cleaning.quarantine_bar_rows(read_bar_feed(spark, folder)), os.path.join(out_dir, "quarantine"))
 
 
 QUARANTINE_BAR_ROWS_SQL = cleaning.QUARANTINE_BAR_ROWS_SQL
@@ -158,8 +166,11 @@ def trading_range(spark: SparkSession, folder: str) -> DataFrame:
 TRADING_RANGE_SQL = _BASE_SQL + "SELECT ticker, ts, trading_range FROM enriched"
 
 
-def enrich_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return enriched(spark, folder)
+def enrich_bars(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched bars as CSV, one folder per ticker in time order."""
+    path = os.path.join(out_dir or work_dir(spark, "reports"), "enriched")
+    exports.write_enriched_csv(enriched(spark, folder), path)
+    return exports.read_enriched_csv(spark, path)
 
 
 ENRICH_BARS_SQL = _BASE_SQL + "SELECT * FROM enriched"
@@ -202,8 +213,10 @@ def date_gaps(spark: SparkSession, folder: str) -> DataFrame:
 DATE_GAPS_SQL = _BASE_SQL + quality.DATE_GAPS_SQL
 
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_report(clean(spark, folder))
+def quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quality report; the bars themselves are left as they are."""
+    path = os.path.join(out_dir or work_dir(spark, "reports"), "quality_report")
+    return store(quality.quality_report(clean(spark, folder)), path)
 
 
 QUALITY_REPORT_SQL = _BASE_SQL + quality.QUALITY_REPORT_SQL
@@ -225,8 +238,11 @@ COVERAGE_SQL = _BASE_SQL + quality.COVERAGE_SQL
 
 # -- summary and analytic views --------------------------------------------------
 
-def performance_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summary.performance_summary(enriched(spark, folder))
+def performance_summary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the summary of all tickers as CSV, the best first."""
+    path = os.path.join(out_dir or work_dir(spark, "reports"), "performance_summary")
+    written = exports.store_csv(summary.performance_summary(enriched(spark, folder)), path)
+    return written.orderBy(*summary.summary_order())
 
 
 PERFORMANCE_SUMMARY_JOB_SQL = _BASE_SQL + "SELECT * FROM summary"
@@ -260,8 +276,10 @@ def liquidity_ranking(spark: SparkSession, folder: str) -> DataFrame:
 LIQUIDITY_RANKING_SQL = _BASE_SQL + signals.LIQUIDITY_RANKING_SQL
 
 
-def top_movers(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.top_movers(enriched(spark, folder))
+def top_movers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the 20 largest daily moves as CSV."""
+    path = os.path.join(out_dir or work_dir(spark, "reports"), "top_movers")
+    return signals.top_movers(exports.store_csv(signals.top_movers(enriched(spark, folder)), path))
 
 
 TOP_MOVERS_SQL = _BASE_SQL + signals.TOP_MOVERS_TEMPLATE_SQL.format(k=20)
@@ -381,19 +399,23 @@ def chosen_tickers(spark: SparkSession, folder: str, list_name: str | None = Non
     return selection.watchlist_tickers(cleaning.readable_bars(read_bar_feed(spark, folder)), read_watchlists(spark, folder), name)
 
 
-def combined_prices(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+def chosen_prices(spark: SparkSession, folder: str, list_name: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Closes of a watchlist's tickers on their shared calendar, and the tickers in list order."""
     tickers = chosen_tickers(spark, folder, list_name)
-    return cross_section.combined_prices(clean(spark, folder), tickers)
+    return cross_section.combined_prices(clean(spark, folder), tickers), tickers
 
 
-def combined_prices_wide(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
-    tickers = chosen_tickers(spark, folder, list_name)
-    long = cross_section.combined_prices(clean(spark, folder), tickers)
-    return cross_section.combined_prices_wide(long, tickers)
+def combined_prices(spark: SparkSession, folder: str, list_name: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The chosen closes in long form; writes them side by side as CSV, one column per ticker."""
+    out_dir = out_dir or work_dir(spark, "reports")
+    prices, tickers = chosen_prices(spark, folder, list_name)
+    prices = store(prices, os.path.join(out_dir, "chosen_prices"))
+    exports.write_csv(cross_section.combined_prices_wide(prices, tickers), os.path.join(out_dir, "combined_prices"))
+    return prices
 
 
 def aligned_returns(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
-    return cross_section.aligned_returns(combined_prices(spark, folder, list_name))
+    return cross_section.aligned_returns(chosen_prices(spark, folder, list_name)[0])
 
 
 def return_correlation(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
@@ -402,11 +424,14 @@ def return_correlation(spark: SparkSession, folder: str, list_name: str | None =
     return cross_section.return_correlation(returns, n_tickers=len(tickers))
 
 
-def correlation_matrix(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:
+def correlation_matrix(spark: SparkSession, folder: str, list_name: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the chosen tickers' correlations as CSV, a row and a column for each in list order."""
+    path = os.path.join(out_dir or work_dir(spark, "reports"), "correlation_matrix")
     tickers = chosen_tickers(spark, folder, list_name)
     returns = cross_section.aligned_returns(cross_section.combined_prices(clean(spark, folder), tickers))
     pairs = cross_section.return_correlation(returns, n_tickers=len(tickers))
-    return cross_section.correlation_matrix(pairs, tickers)
+    written = exports.store_csv(cross_section.correlation_matrix(pairs, tickers), path)
+    return written.orderBy(F.array_position(F.array(*map(F.lit, tickers)).cast("array<string>"), F.col("ticker")))
 
 
 def recent_correlation(spark: SparkSession, folder: str, list_name: str | None = None) -> DataFrame:

@@ -119,6 +119,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+def store_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as CSV with a header into a new folder and return the written rows, in no order."""
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, df.schema)
+
+
 def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
     """Enriched bars back from their per-ticker folders; ``ticker`` comes from the folder."""
     body = T.StructType([f for f in ENRICHED_SCHEMA.fields if f.name != "ticker"])
