@@ -1,52 +1,22 @@
-"""Connected components of strongly correlated tickers.
-
-Components are found by label propagation: every ticker starts with its own
-name as label and repeatedly takes the smallest label among itself and its
-neighbours until no label changes. Each round is one join and one
-aggregation; the longest chain of links bounds the number of rounds. The links
-and each round's labels are written to the shared checkpoint folder, so no
-round repeats the work of an earlier one.
-"""
+"""Clusters of strongly correlated tickers: the connected components of the graph of their links."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketbars.operators.components import connected_components
 from marketbars.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes(node)``, ``edges(src, dst)`` (either direction) -> ``node, component``.
-
-    ``component`` is the smallest node name of the node's component.
-    """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select("dst", "src")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
-    while True:
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "component")
-        smallest = offered.groupBy("node").agg(F.min("component").alias("offered"))
-        updated = (
-            labels.join(smallest, "node", "left")
-            .select("node", F.least("component", "offered").alias("component"), (F.col("offered") < F.col("component")).alias("moved"))
-            .checkpoint()
-        )
-        labels = updated.drop("moved")
-        if updated.where("moved").isEmpty():
-            return labels
-
-
 def correlation_clusters(pairs: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Tickers grouped by chains of pairs correlated at ``threshold`` or more."""
+    """Tickers grouped by chains of pairs correlated at ``threshold`` or more; ``cluster_id`` is the smallest of them."""
     checkpoint_dir(pairs.sparkSession)
     pairs = pairs.checkpoint()
-    nodes = pairs.select(F.col("ticker_a").alias("node")).distinct()
-    links = pairs.where(
-        (F.col("ticker_a") != F.col("ticker_b")) & (F.col("correlation") >= threshold)
-    ).select(F.col("ticker_a").alias("src"), F.col("ticker_b").alias("dst"))
-    comp = connected_components(nodes, links)
-    sizes = comp.groupBy("component").agg(F.count("*").alias("size"))
-    return comp.join(sizes, "component").select(
+    # A ticker linked to itself keeps its place when nothing else links to it.
+    linked = (F.col("ticker_a") == F.col("ticker_b")) | (F.col("correlation") >= threshold)
+    found = connected_components(pairs.where(linked).select("ticker_a", "ticker_b"))
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    return found.join(sizes, "component").select(
         F.col("node").alias("ticker"), F.col("component").alias("cluster_id"), "size"
     )
