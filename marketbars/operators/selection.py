@@ -15,6 +15,7 @@ it looks for first arrivals.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +58,19 @@ def watchlist_tickers(bars: DataFrame, watchlists: DataFrame, list_name: str) ->
     Catalyst pushes below the cleaning window to the feed scan.
     """
     entries = watchlist_entries(watchlists, list_name).orderBy("position", "ticker").collect()
-    listed = [r.ticker for r in entries]
+    return tickers_with_bars(bars, [r.ticker for r in entries])
+
+
+def normalized_list(tickers: Sequence[str]) -> list[str]:
+    """A ticker list as a user writes it: padded or lower-case symbols put right, each once, first mention counts."""
+    return list(dict.fromkeys(t.strip(" ").upper() for t in tickers))
+
+
+def tickers_with_bars(bars: DataFrame, listed: Sequence[str]) -> list[str]:
+    """Those of the listed tickers that have bars, in the order of the list."""
     if not listed:
         return []
-    present = {r.ticker for r in bars.where(F.col("ticker").isin(listed)).select("ticker").distinct().collect()}
+    present = {r.ticker for r in bars.where(F.col("ticker").isin(list(listed))).select("ticker").distinct().collect()}
     return [t for t in listed if t in present]
 
 

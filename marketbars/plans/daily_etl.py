@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +85,11 @@ def daily_bar_etl(
     period: str = selection.DEFAULT_PERIOD,
     as_of: dt.date | None = None,
     run_label: str | None = None,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run the daily job over the landed tables in ``folder``; return the run report.
 
+    It covers the given ``tickers``, or those of watchlist ``list_name``, or all.
     The look-back period ends at ``as_of``, by default the date of the latest
     clean bar of any ticker, also for a list whose own bars end earlier.
     """
@@ -100,7 +103,9 @@ def daily_bar_etl(
         exports.write_parquet(quarantine_bar_rows(feed), os.path.join(base, "quarantine"))
         bars = spark.read.schema(CLEAN_BARS_SCHEMA).parquet(os.path.join(base, "clean_bars"))
         as_of = as_of or selection.default_as_of(bars)
-        if list_name is not None:
+        if tickers is not None:
+            bars = bars.where(F.col("ticker").isin(selection.normalized_list(tickers)))
+        elif list_name is not None:
             bars = selection.select_tickers(bars, read_watchlists(spark, folder), list_name)
         bars = selection.lookback_bars(bars, period, as_of)
 
@@ -114,7 +119,9 @@ def daily_bar_etl(
         exports.write_csv(perf, os.path.join(base, "performance_summary"))
         exports.write_csv(signals.top_movers(enriched), os.path.join(base, "top_movers"))
 
-        if list_name is not None:
+        if tickers is not None:
+            tickers = selection.tickers_with_bars(bars, selection.normalized_list(tickers))
+        elif list_name is not None:
             tickers = selection.watchlist_tickers(bars, read_watchlists(spark, folder), list_name)
         else:
             # The processed tickers, which name the wide tables' columns.
@@ -165,8 +172,17 @@ def register_views(spark: SparkSession, out_dir: str, run_label: str | None = No
     row per registered view with its row count.
     """
     label = run_label or latest_completed_run(spark, out_dir)
+    views = written_tables(spark, out_dir, label)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    counts = [(name, label, df.count()) for name, df in views.items()]
+    return spark.createDataFrame(counts, "view_name string, run_label string, rows bigint")
+
+
+def written_tables(spark: SparkSession, out_dir: str, label: str) -> dict[str, DataFrame]:
+    """The outputs of a completed run by name, read back with declared schemas."""
     base = exports.run_dir(out_dir, label)
-    views = {
+    tables = {
         "enriched": exports.read_enriched_csv(spark, os.path.join(base, "enriched")),
         "performance_summary": exports.read_csv(spark, os.path.join(base, "performance_summary"), exports.SUMMARY_SCHEMA),
         "top_movers": exports.read_csv(spark, os.path.join(base, "top_movers"), exports.TOP_MOVERS_SCHEMA),
@@ -178,11 +194,7 @@ def register_views(spark: SparkSession, out_dir: str, run_label: str | None = No
     log = spark.read.schema(exports.RUN_LOG_SCHEMA).parquet(exports.run_log_path(out_dir))
     tickers_row = log.where(F.col("run_label") == label).where(F.col("status") == "completed").first()
     tickers = list(tickers_row.tickers or []) if tickers_row else []
-    views.update(_wide_views(spark, base, tickers))
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    counts = [(name, label, df.count()) for name, df in views.items()]
-    return spark.createDataFrame(counts, "view_name string, run_label string, rows bigint")
+    return {**tables, **_wide_views(spark, base, tickers)}
 
 
 def _wide_views(spark: SparkSession, base: str, tickers: list[str]) -> dict[str, DataFrame]:
