@@ -91,6 +91,8 @@ def test_forecasts_beat_the_present_volatility(spark, sf001):
 def test_forecast_without_a_past(spark):
     closes = [100.0 + i % 3 for i in range(40)]
     series = forecast.volatility_series(indicators.rolling_volatility(bars(spark, "A", closes)))
-    out = forecast.volatility_forecast(series).collect()
-    assert len(out) == 10 and all(r.forecast_percent == r.volatility_30d_percent and r.actual_percent is None for r in out)
+    out = sorted(forecast.volatility_forecast(series).collect(), key=lambda r: r.ts)
+    assert len(out) == 10 and all(r.actual_percent is None for r in out)
+    shown = [r.volatility_30d_percent for r in out]
+    assert [r.forecast_percent for r in out] == pytest.approx([sum(shown[: i + 1]) / (i + 1) for i in range(10)])
     assert forecast.volatility_forecast(series.limit(0)).count() == 0
