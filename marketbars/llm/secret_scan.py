@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.session import work_dir
+from marketbars.sources.exports import store
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -58,14 +61,17 @@ def _matches(text: Column, kind: Kind, order: int) -> Column:
     spans = F.aggregate(items, start, place, lambda state: state["spans"])
     spans = F.transform(
         F.filter(spans, lambda s: F.char_length(s["value"]) >= kind.min_chars),
-        lambda s: F.struct(s["start"], F.lit(order).alias("order"), s["end"], F.lit(kind.name).alias("kind"), s["value"]),
+        lambda s: F.struct(
+            s["start"], F.lit(order).alias("order"), s["end"], F.lit(kind.name).alias("kind"),
+            F.sha2(s["value"].cast("binary"), 256).alias("value_hash"),
+        ),
     )
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string>>")
+    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value_hash:string>>")
     return F.when(F.regexp_like(text, F.lit(kind.pattern)), spans).otherwise(none)
 
 
 def find_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without its text, with ``candidates``: every credential-like span by start, then kind."""
+    """``docs`` without its text, with ``candidates``: every credential-like span by start, then kind, its value hashed."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     kinds = [*KINDS, OPAQUE]
     spans = F.flatten(F.array(*(_matches(text, kind, order) for order, kind in enumerate(kinds))))
@@ -81,8 +87,8 @@ def ownership(candidates: DataFrame, id_col: str, owner_col: str) -> DataFrame:
     value = candidates.select(
         F.col(id_col).alias("repository"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-        F.explode("candidates.value").alias("value"),
-    ).select(F.sha2(F.col("value").cast("binary"), 256).alias("value_hash"), "repository", "owner")
+        F.explode("candidates.value_hash").alias("value_hash"),
+    )
     # Distinct pairs first: a value copied within one owner costs one row per task.
     per_owner = value.distinct().groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
     return (
@@ -104,6 +110,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A null or empty text has none. Repeated rows are scanned each.
     """
     found = find_candidates(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(owner_col).alias("owner")))
+    # Written once, since three branches read them; only hashes of the values reach the disk.
+    found = store(found, work_dir(docs.sparkSession, "credentials"))
     owners = ownership(found, "id", "owner")
     some = found.where(F.size("candidates") > 0)
     # Copies of one text have equal candidates, so each list is judged once.
@@ -111,7 +119,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = F.filter("candidates", lambda c: c["order"] < len(KINDS))
     covered = F.exists(known, lambda c: (c["start"] < F.col("span.end")) & (c["end"] > F.col("span.start")))
     judged = (
-        spans.withColumn("value_hash", F.sha2(F.col("span.value").cast("binary"), 256))
+        spans.withColumn("value_hash", F.col("span.value_hash"))
         .join(owners, "value_hash")
         .where((F.col("span.order") < len(KINDS)) | (F.col("live") & ~covered))
         .groupBy("candidates")
