@@ -1,13 +1,13 @@
-"""Text quality rules: hard limits, and an isolation forest over the rules' statistics."""
+"""Text quality rules: hard limits, and isolation forests over the rules' statistics."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.llm.word_hashes import TextSlice, gram_hashes, text_slices
@@ -111,17 +111,23 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return chosen.mapInArrow(measure, f"`{id_col}` {chosen.schema[0].dataType.simpleString()}, {counts}")
 
 
-def _shares(rows: pd.DataFrame) -> np.ndarray:
-    """What the forest sees: how thick symbols stand among a text's characters and its words.
-
-    Neither depends on the text's length. Repeats are left to the hard limits:
-    ordinary texts repeat a line now and then, which the forest would take for
-    the rarest trait of all.
-    """
+def _symbol_shares(rows: pd.DataFrame) -> np.ndarray:
+    """How thick symbols stand among a text's characters and its words."""
     words, characters = rows["n_words"].clip(lower=1), rows["word_chars"].clip(lower=1)
     return np.stack([rows["n_symbols"] / characters, rows["n_symbols"] / words], axis=1).astype(np.float64)
 
 
+def _word_forms(rows: pd.DataFrame) -> np.ndarray:
+    """How long a text's words are, and how many lines it repeats."""
+    words = rows["n_words"].clip(lower=1)
+    return np.stack([rows[name] / words for name in ("word_chars", "n_dup_lines")], axis=1).astype(np.float64)
+
+
+# Each forest sees traits that don't depend on a text's length, and has a threshold of its
+# own: ordinary texts repeat a line now and then, which among symbols would be the rarest trait of all.
+FORESTS = {"anomaly": _symbol_shares, "form_anomaly": _word_forms}
+
+
 def _usual_path(size: int) -> float:
     """Mean path length to a leaf among ``size`` rows, were they told apart at random."""
     return 0.0 if size < 2 else 2 * (np.log(size - 1) + 0.5772156649) - 2 * (size - 1) / size
@@ -163,13 +169,16 @@ class IsolationForest:
 
 
 def _limit(counts: pd.DataFrame) -> float:
-    """The score that parts good from poor documents best, sparing nearly all good ones."""
+    """The score that parts good from poor documents best, sparing nearly all good ones.
+
+    Above it there must be more poor documents than good ones.
+    """
     table = counts.pivot_table(index="bin", columns="good", values="count", aggfunc="sum", fill_value=0)
     table = table.reindex(columns=[False, True], fill_value=0).sort_index(ascending=False).cumsum()
     if not table[True].max() or not table[False].max():
         return np.inf
     good, poor = table[True] / table[True].max(), table[False] / table[False].max()
-    allowed = (poor - good)[good <= MAX_GOOD_REJECTED]
+    allowed = (poor - good)[(good <= MAX_GOOD_REJECTED) & (table[False] > table[True])]
     return allowed.idxmax() / SCORE_BINS if len(allowed) and allowed.max() > 0 else np.inf
 
 
@@ -177,11 +186,11 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     """Statistics of every document, whether it fails the hard limits, and whether to keep it.
 
     A document fails with under 20 words or with over 30 percent of its words
-    in repeated runs. Of the others, an isolation forest rejects those whose
-    shares of symbols are set apart early.
-    The score from which on it rejects is calibrated on all rated documents
-    (``labels``: ``id_col`` and ``quality``, 1 for good). With no good or no
-    poor rating it rejects none. Repeated rows are judged each.
+    in repeated runs. Of the others, two isolation forests reject those that
+    are set apart early: one by their shares of symbols, one by the length of
+    their words and by the lines they repeat. The score from which on each rejects
+    is calibrated on all rated documents (``labels``: ``id_col`` and
+    ``quality``, 1 for good). With no good or no poor rating they reject none. Repeated rows are judged each.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -199,25 +208,27 @@ def apply_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     lowest = passed.where(F.xxhash64(id_col) <= F.lit(int(share * (2**64 - 1)) - 2**63 if share < 1 else 2**63 - 1))
     sample = lowest.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS).toPandas()
     if sample.empty:
-        return measured.withColumns({"anomaly": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
-    forest = IsolationForest(_shares(sample))
+        return measured.withColumns({**{name: F.lit(None).cast("double") for name in FORESTS}, "kept": ~F.col("base_failed")})
+
+    def anomaly(traits: Callable[[pd.DataFrame], np.ndarray]) -> Column:
+        forest = IsolationForest(traits(sample))
 
-    @F.pandas_udf("double")
-    def anomaly(n_words: pd.Series, word_chars: pd.Series, n_symbols: pd.Series, n_dup_lines: pd.Series, n_repeat_words: pd.Series) -> pd.Series:
-        rows = pd.concat([n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words], axis=1, keys=STATISTICS)
-        return pd.Series(forest.scores(_shares(rows)))
+        @F.pandas_udf("double")
+        def score(n_words: pd.Series, word_chars: pd.Series, n_symbols: pd.Series, n_dup_lines: pd.Series, n_repeat_words: pd.Series) -> pd.Series:
+            rows = pd.concat([n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words], axis=1, keys=STATISTICS)
+            return pd.Series(forest.scores(traits(rows)))
 
-    scored = measured.withColumn("anomaly", anomaly(*STATISTICS)).checkpoint()
+        return score(*STATISTICS)
+
+    scored = measured.withColumns({name: anomaly(traits) for name, traits in FORESTS.items()}).checkpoint()
     rated = labels.select(id_col, (F.col("quality") > 0).alias("good")).dropna()
-    counts = (
-        scored.where("not base_failed")
-        .join(rated, id_col)
-        .groupBy(F.floor(F.col("anomaly") * SCORE_BINS).alias("bin"), "good")
-        .count()
-        .toPandas()
-    )
-    limit = _limit(counts) if len(counts) else np.inf
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < F.lit(float(limit))))
+    kept = ~F.col("base_failed")
+    # Each forest is calibrated on what the rules before it keep.
+    for name in FORESTS:
+        bins = F.floor(F.col(name) * SCORE_BINS).alias("bin")
+        counts = scored.where(kept).join(rated, id_col).groupBy(bins, "good").count().toPandas()
+        kept &= F.col(name) < F.lit(float(_limit(counts) if len(counts) else np.inf))
+    return scored.withColumn("kept", kept)
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

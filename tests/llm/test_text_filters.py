@@ -80,6 +80,21 @@ def test_statistics_and_verdicts(spark):
     assert apply_rules(docs.limit(0), labels).count() == 0
 
 
+def test_rules_learn_from_word_length_and_repeated_lines(spark):
+    # Made-up texts without any symbol: ordinary ones, some of endless words, and some that say every short line twice.
+    ordinary = [" ".join(words(i, 60)) for i in range(300)]
+    endless = [" ".join(w * 12 for w in words(1000 + i, 60)) for i in range(10)]
+    doubled = ["\n".join(" ".join(words(2000 + i, 60)[j // 2 * 3 : j // 2 * 3 + 3]) for j in range(40)) for i in range(10)]
+    docs = documents(spark, ordinary + endless + doubled)
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(320)], "doc_id bigint, quality int")
+    judged = apply_rules(docs, labels)
+    assert judged.where("base_failed").isEmpty()
+    kept = {r.doc_id for r in judged.where("kept").collect()}
+    # No ordinary text goes. A poor one stays if an ordinary one is set apart as early.
+    assert kept >= set(range(300))
+    assert len(kept & set(range(300, 310))) < 5 and len(kept & set(range(310, 320))) < 5
+
+
 def test_credentials_and_their_owners(spark):
     # All credentials below are made up for the test.
     copied, owned = "AKIA" + "Q7" * 8, "0123456789abcdef" * 2
