@@ -18,7 +18,7 @@ def _exchanges(plan: str) -> list[str]:
 
 
 def test_enrich_plan(spark, sf001):
-    plan = _plan(jobs.enrich_bars(spark, sf001))
+    plan = _plan(jobs.enriched(spark, sf001))
     hashes = [e for e in _exchanges(plan) if e.startswith("hash")]
     # Copies collapse per record; the windows share one ticker exchange.
     assert len(hashes) == 2
@@ -29,7 +29,7 @@ def test_enrich_plan(spark, sf001):
 
 
 def test_summary_reuses_ticker_partitioning(spark, sf001):
-    plan = _plan(jobs.performance_summary(spark, sf001))
+    plan = _plan(jobs.summarized(spark, sf001))
     hashes = [e for e in _exchanges(plan) if e.startswith("hash")]
     assert len(hashes) == 2
 
