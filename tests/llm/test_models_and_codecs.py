@@ -158,3 +158,18 @@ def test_chances_of_all_classes_after_a_context_sum_to_one():
     every = np.repeat(before[:5], 90, axis=0)
     chances = np.exp(model.log_chances(every, np.tile(np.arange(90), 5))).reshape(5, 90)
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4) and chances.std() > 0
+
+
+def test_a_training_step_changes_all_groups_at_once(monkeypatch):
+    changes = []
+    step = lm_scoring._step
+    monkeypatch.setattr(lm_scoring, "_step", lambda *parts: (changes.append(1), step(*parts)))
+    draw = np.random.default_rng(4)
+    model = lm_scoring._new_model(draw.integers(1, 50, 900).astype(float))
+    squares = [np.ones_like(part) for part in model.arrays()]
+    noise = lm_scoring.Noise.of(model.group_bias), lm_scoring.Noise.of(model.member_bias)
+    before = draw.integers(0, 901, (2000, lm_scoring.CONTEXT))
+    members = model.members.copy()
+    lm_scoring._learn(model, squares, noise, draw.integers(0, 900, 2000), before, draw)
+    assert (members != model.members).any(axis=(1, 2)).all()
+    assert len(changes) == len(model.arrays())
