@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketbars.operators import cross_section, indicators, summary as summaries
 from marketbars.plans import bar_store, daily_etl, jobs
@@ -68,6 +69,30 @@ def test_wide_tables_of_many_tickers(spark):
     assert [list(r)[1:] for r in wide.collect()] == [[3.0 * i + day for i in range(2_100)] for day in range(3)]
 
 
+def test_daily_run_writes_prices_and_correlations_side_by_side(spark, sf001, scratch):
+    out_dir = os.path.join(scratch, "out")
+    tickers = daily_etl.daily_bar_etl(spark, sf001, out_dir, run_label="one").first().tickers_processed
+    written = daily_etl.written_tables(spark, out_dir, "one")
+    prices = cross_section.combined_prices(jobs.lookback_bars(spark, sf001), tickers)
+    assert written["combined_prices"].collect() == cross_section.combined_prices_wide(prices, tickers).collect()
+    returns = cross_section.aligned_returns(prices)
+    matrix = cross_section.correlation_matrix(cross_section.return_correlation(returns), tickers)
+    assert written["correlation_matrix"].collect() == matrix.collect()
+    # Blocks of few tickers give the same rows as one block of all.
+    rows = [(r.ticker, *r["values"]) for r in cross_section.correlation_rows(returns, tickers, block_size=5).collect()]
+    assert rows == [tuple(r) for r in matrix.collect()]
+
+
+def test_tables_wider_than_spark_reads_by_default(spark, scratch):
+    names = [f"T{i}" for i in range(21_000)]
+    path = os.path.join(scratch, "wide")
+    values = F.transform(F.sequence(F.lit(1), F.lit(len(names))), lambda i: F.when(i != 2, i.cast("double")))
+    exports.write_wide_csv(spark.range(3).select("id", values.alias("values")), F.col("id"), ["id", *names], path)
+    schema = T.StructType([T.StructField("id", T.LongType()), *(T.StructField(name, T.DoubleType()) for name in names)])
+    rows = exports.read_csv(spark, path, schema).select("id", "T0", "T1", "T20999").collect()
+    assert sorted(map(tuple, rows)) == [(i, 1.0, None, 21_000.0) for i in range(3)]
+
+
 def test_incremental_upsert_resumes(spark, sf001, scratch):
     root = os.path.join(scratch, "store")
     runs = [r.run_id for r in read_fetch_runs(spark, sf001).orderBy("run_id").collect()]
