@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -93,6 +94,18 @@ def test_tables_wider_than_spark_reads_by_default(spark, scratch):
     assert sorted(map(tuple, rows)) == [(i, 1.0, None, 21_000.0) for i in range(3)]
 
 
+def test_each_month_is_stored_in_one_file(spark, sf001, scratch):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        bar_store.CleanBarStore(spark, os.path.join(scratch, "store")).upsert(read_bar_feed(spark, sf001)).unpersist()
+    finally:
+        spark.conf.set(name, before)
+    months = glob.glob(os.path.join(scratch, "store", "clean_bars", "data", "*", "bar_month=*"))
+    assert months and all(len(glob.glob(os.path.join(month, "part-*"))) == 1 for month in months)
+
+
 def test_incremental_upsert_resumes(spark, sf001, scratch):
     root = os.path.join(scratch, "store")
     runs = [r.run_id for r in read_fetch_runs(spark, sf001).orderBy("run_id").collect()]
