@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import round_half_even
@@ -40,31 +40,51 @@ def report_history(days: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
     """One row per trading day: how many tickers had bars in the period up to it, and which did best and worst.
 
     ``days`` comes from ``daily_closes``. Each ticker's return starts anew at
-    its first close inside the period. Frames reach back one period, so a
-    row costs as many steps as the period has trading days.
+    its first close inside the period. What a period holds is the difference
+    of running values between its two ends, so a row costs the same number
+    of steps however long the period is.
     """
     months = PERIOD_MONTHS[period]
-    series = days.unionByName(_days_to_report(days, months).withColumn("reported", F.lit(True)), allowMissingColumns=True)
-
-    def over_period(aggregate: str) -> Column:
-        return F.expr(f"{aggregate} OVER (PARTITION BY ticker ORDER BY day RANGE BETWEEN INTERVAL '{months}' MONTH PRECEDING AND CURRENT ROW)")
-
-    framed = series.select(
+    reports = _days_to_report(days, months).withColumn("as_of", F.col("day"))
+    # Of rows with one date, the start of a period comes first and its end last.
+    series = (
+        days.withColumn("_at", F.lit(1))
+        .unionByName(reports.select("ticker", F.add_months("day", -months).alias("day"), "as_of", F.lit(0).alias("_at")), allowMissingColumns=True)
+        .unionByName(reports.withColumn("_at", F.lit(2)), allowMissingColumns=True)
+    )
+    so_far = Window.partitionBy("ticker").orderBy("day", "_at").rowsBetween(Window.unboundedPreceding, 0)
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("day"), F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)
+    running = series.select(
         "ticker",
         "day",
-        "reported",
-        over_period("first_value(first_close) IGNORE NULLS").alias("first"),
-        over_period("last_value(last_close) IGNORE NULLS").alias("last"),
-        over_period("last_value(last_bar) IGNORE NULLS").alias("last_bar"),
-        over_period("sum(closes)").alias("closes"),
-        over_period("sum(zeros)").alias("zeros"),
-    ).where(F.col("reported") & F.col("last_bar").isNotNull())
+        "as_of",
+        "_at",
+        F.coalesce(F.sum("closes").over(so_far), F.lit(0)).alias("closes"),
+        F.coalesce(F.sum("zeros").over(so_far), F.lit(0)).alias("zeros"),
+        F.last("last_close", ignorenulls=True).over(so_far).alias("last"),
+        F.last("last_bar", ignorenulls=True).over(so_far).alias("last_bar"),
+        F.last(F.when(F.col("_at") == 1, F.col("day")), ignorenulls=True).over(so_far).alias("last_day"),
+        F.last("first_close", ignorenulls=True).over(backwards).alias("first"),
+    ).where(F.col("as_of").isNotNull())
+    starts, ends = F.col("_at") == 0, F.col("_at") == 2
+    framed = (
+        running.groupBy("ticker", "as_of")
+        .agg(
+            F.max(F.when(starts, F.col("day"))).alias("start"),
+            F.max(F.when(starts, F.col("first"))).alias("first"),
+            F.max(F.when(ends, F.col("last"))).alias("last"),
+            F.max(F.when(ends, F.col("last_bar"))).alias("last_bar"),
+            F.max(F.when(ends, F.col("last_day"))).alias("last_day"),
+            *[F.sum(F.when(ends, F.col(c)).otherwise(-F.col(c))).alias(c) for c in ("closes", "zeros")],
+        )
+        .where(F.col("last_day") >= F.col("start"))
+    )
     # As for a bar's cumulative return: an earlier close must be known, and none of the earlier ones may be 0.
     closes_before = F.col("closes") - F.col("last_bar.known").cast("int")
     zeros_before = F.col("zeros") - F.col("last_bar.zero").cast("int")
     change = round_half_even((F.try_divide("last", "first") - 1) * 100, 4)
     returns = framed.select(
-        F.col("day").alias("as_of"),
+        "as_of",
         "ticker",
         F.when((closes_before > 0) & (zeros_before == 0), round_half_even(change, 2)).alias("cumulative_return_percent"),
     )
