@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numeric import nan_to_null
-from marketbars.operators.cleaning import valid_feed_rows
+from marketbars.operators.cleaning import PRICE_COLUMNS, delivered_rows
 
-BAR_VALUES = ("open", "high", "low", "close", "volume", "dividends", "stock_splits")
+BAR_VALUES = (*PRICE_COLUMNS, "volume", "dividends", "stock_splits")
 
 
 def bar_versions(feed: DataFrame) -> DataFrame:
@@ -17,9 +17,12 @@ def bar_versions(feed: DataFrame) -> DataFrame:
     ``next_seq`` is the arrival that replaced the version, null for the latest.
     What was known when arrival N came in is thus ``seq <= N`` with
     ``next_seq`` null or above N. Windows are keyed by the single bar, so a
-    ticker with many bars is spread over all tasks.
+    ticker with many bars is spread over all tasks. Rows are sent once:
+    a bar's deliveries meet in one task, which drops copies as they come in.
     """
-    rows = valid_feed_rows(feed, extra=("received_at",)).withColumns({c: nan_to_null(F.col(c)) for c in ("dividends", "stock_splits")})
+    rows = delivered_rows(feed, extra=("received_at",)).select("ticker", "ts", "seq", "received_at", *BAR_VALUES).repartition("ticker", "ts")
+    rows = rows.groupBy("ticker", "ts", "seq").agg(*[F.first(c).alias(c) for c in ("received_at", *BAR_VALUES)])
+    rows = rows.withColumns({c: nan_to_null(F.col(c)) for c in ("dividends", "stock_splits")})
     arrivals = Window.partitionBy("ticker", "ts").orderBy("seq")
     values = F.struct(*BAR_VALUES)
     changed = rows.withColumn("_changed", ~F.lag(values).over(arrivals).eqNullSafe(values)).where("_changed")

@@ -37,6 +37,11 @@ def test_versions_of_one_bar(spark):
     assert [(r.ticker, r.version, r.seq, r.next_seq, r.close) for r in out] == [("A", 1, 1, 3, 10.0), ("A", 2, 3, 5, None), ("A", 3, 5, None, 10.0)]
 
 
+def test_versions_send_each_delivery_once(spark):
+    plan = versions.bar_versions(feed(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_past_reports_cost_the_same_for_any_period(spark):
     plan = history.report_history(history.daily_closes(bars(spark, "A", [1.0, 2.0])), "1y")._jdf.queryExecution().executedPlan().toString()
     assert "specifiedwindowframe(RowFrame" in plan and "specifiedwindowframe(RangeFrame" not in plan
