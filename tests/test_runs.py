@@ -43,6 +43,13 @@ def test_daily_run_round_trip(spark, sf001, scratch):
     assert set(loads) == set(daily_etl.LOADED_OUTPUTS)
 
 
+def test_run_lists_the_ticker_folders_once(spark, sf0001, scratch, monkeypatch):
+    read, listed = exports.read_enriched_csv, []
+    monkeypatch.setattr(exports, "read_enriched_csv", lambda spark, path: listed.append(path) or read(spark, path))
+    daily_etl.daily_bar_etl(spark, sf0001, os.path.join(scratch, "out"))
+    assert len(listed) == 1
+
+
 def test_failed_run_keeps_earlier_outputs(spark, sf001, scratch):
     out_dir = os.path.join(scratch, "out")
     daily_etl.daily_bar_etl(spark, sf001, out_dir, run_label="first")
