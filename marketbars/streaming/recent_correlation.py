@@ -63,7 +63,13 @@ def current_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_recent_correlation(
-    spark: SparkSession, landing: str, folder: str, list_name: str, root: str, checkpoint: str
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    list_name: str,
+    root: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Update the correlations of watchlist ``list_name`` under ``root`` with every micro-batch.
 
@@ -83,5 +89,5 @@ def stream_recent_correlation(
         kept = _latest(spark, stored_bars, BARS_SCHEMA, before=epoch + 1).dropDuplicates(["ticker", "ts"])
         _append(correlations(kept).withColumn("epoch", F.lit(epoch).cast("bigint")), stored_pairs)
 
-    stream = read_feed_stream(spark, landing).writeStream.foreachBatch(update)
+    stream = read_feed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(update)
     return stream.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
