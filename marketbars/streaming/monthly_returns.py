@@ -101,12 +101,14 @@ def monthly_returns(feed: DataFrame, delay: str = DELAY) -> DataFrame:
     )
 
 
-def stream_monthly_returns(spark: SparkSession, landing: str, checkpoint: str, sink: str, delay: str = DELAY) -> StreamingQuery:
-    """Append each closed month to the Parquet table at ``sink``, one landed file per micro-batch."""
+def stream_monthly_returns(
+    spark: SparkSession, landing: str, checkpoint: str, sink: str, delay: str = DELAY, files_per_batch: int = 1
+) -> StreamingQuery:
+    """Append each closed month to the Parquet table at ``sink``, ``files_per_batch`` landed files per micro-batch."""
     from marketbars.streaming.feed_stream import read_feed_stream
 
     return (
-        monthly_returns(read_feed_stream(spark, landing), delay)
+        monthly_returns(read_feed_stream(spark, landing, files_per_batch), delay)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", sink)
